@@ -63,7 +63,7 @@ def parse_long(col: ColumnOrName) -> Column:
 def parse_iso_date(col: ColumnOrName) -> Column:
     """A real calendar date written YYYY-MM-DD; NULL for anything else."""
     c = to_col(col)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def year_of(col: ColumnOrName) -> Column:

@@ -1,0 +1,51 @@
+"""Frequent items in bounded memory.
+
+Each task folds its rows into a Misra-Gries summary of at most `capacity`
+counters (pandas over Arrow batches). Summaries are added up per item by a
+normal aggregation and the `capacity` largest are kept: the merged summary
+undercounts any item by at most 1/(capacity + 1) of all rows, so every item
+above that share is a candidate. The candidates, a set of at most
+`capacity` rows, are then counted exactly with a broadcast semi-join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(col: str, capacity: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            summary = summary.add(batch[col].value_counts(), fill_value=0)
+            if len(summary) > capacity:
+                cut = summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        yield pd.DataFrame({col: summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
+
+    return fold
+
+
+def misra_gries(df: DataFrame, col: str, capacity: int) -> DataFrame:
+    """(item, n) merged Misra-Gries summary of a column: at most `capacity` rows.
+
+    Each n undercounts the item's true count by at most 1/(capacity + 1) of
+    all non-NULL rows.
+    """
+    items = df.select(col).filter(F.col(col).isNotNull())
+    schema = f"{col} {dict(items.dtypes)[col]}, n bigint"
+    partial = items.mapInPandas(_summarise(col, capacity), schema)
+    merged = partial.groupBy(col).agg(F.sum("n").alias("n"))
+    return merged.orderBy(F.col("n").desc(), F.col(col).asc()).limit(capacity)
+
+
+def frequent_items(df: DataFrame, col: str, capacity: int) -> DataFrame:
+    """(item, n) with exact counts for the candidates of a Misra-Gries summary."""
+    candidates = misra_gries(df, col, capacity).select(col)
+    exact = df.select(col).join(F.broadcast(candidates), col, "left_semi")
+    return exact.groupBy(col).agg(F.count(F.lit(1)).alias("n"))

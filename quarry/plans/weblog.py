@@ -11,6 +11,8 @@ The `run_*` functions take a folder holding `access_log.parquet`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +83,13 @@ def run_dedupe_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw targets and URLs -------------------------------------------------------------
 
 
-def request_target_counts(logs: DataFrame) -> DataFrame:
-    """(target, n) over the 7th space-separated field; every collected line counts."""
-    t = logs.select(raw_target("value").alias("target")).filter(F.col("target").isNotNull())
-    return t.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
+def request_target_counts(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(target, n) over the 7th space-separated field; every collected line counts.
+
+    `by` adds grouping columns, e.g. to count each server's lines separately.
+    """
+    t = logs.select(*by, raw_target("value").alias("target")).filter(F.col("target").isNotNull())
+    return t.groupBy(*by, "target").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_request_targets(logs: DataFrame, k: int = 20) -> DataFrame:
@@ -311,3 +316,109 @@ def run_path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_site_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_link_rank(_logs(spark, data_dir))
+
+
+# --- SQL of the same results, for DuckDB over the same tables ------------------------------
+
+_SQL_LOG_LINE = (
+    r"^(\S+) (\S+) (\S+) \[(\d{2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(\d{4}):(\d{2}):(\d{2}):(\d{2}) "
+    r'([+-])(\d{2})(\d{2})\] "(.*?)" (\d{3}) (\d+|-)(?:( )"(.*?)" "(.*?)")?\s*$'
+)
+_SQL_GROUPS = "['client','ident','usr','dd','mon','yyyy','hh','mi','ss','sign','oh','om','request','status','bytes','combined','referrer','agent']"
+
+PARSED_ACCESS_LOG_SQL = f"""
+WITH m AS (
+  SELECT log_id, server, received_at, regexp_extract(value, '{_SQL_LOG_LINE}', {_SQL_GROUPS}) AS g
+  FROM access_log WHERE regexp_matches(value, '{_SQL_LOG_LINE}')),
+t AS (
+  SELECT *, try_strptime(g.dd || '/' || g.mon || '/' || g.yyyy || ' ' || g.hh || ':' || g.mi || ':' || g.ss,
+                         '%d/%b/%Y %H:%M:%S') AS written,
+         CASE WHEN regexp_matches(g.request, '^[A-Z]+ \\S+ [A-Z]+/[0-9.]+$') THEN string_split(g.request, ' ') END AS req
+  FROM m)
+SELECT log_id, server, received_at, g.client AS client, nullif(g.usr, '-') AS remote_user,
+       written - INTERVAL 1 MINUTE * ((CASE WHEN g.sign = '-' THEN -1 ELSE 1 END) * (g.oh::INT * 60 + g.om::INT)) AS ts,
+       req[1] AS method, req[2] AS target, split_part(req[2], '?', 1) AS path,
+       CASE WHEN strpos(req[2], '?') > 0 THEN substr(req[2], strpos(req[2], '?') + 1) END AS query,
+       req[3] AS protocol, g.status::INTEGER AS status, TRY_CAST(g.bytes AS BIGINT) AS bytes,
+       CASE WHEN g.combined = ' ' THEN nullif(g.referrer, '-') END AS referrer,
+       CASE WHEN g.combined = ' ' THEN nullif(g.agent, '-') END AS agent
+FROM t WHERE written IS NOT NULL AND g.om::INT < 60
+"""
+
+_SQL_REQUESTS = f"(SELECT DISTINCT ON (log_id) * FROM ({PARSED_ACCESS_LOG_SQL}))"
+
+DEDUPE_ACCESS_LOG_SQL = "SELECT DISTINCT ON (log_id) log_id, server, received_at, value FROM access_log"
+
+REQUEST_TARGET_COUNTS_SQL = """
+SELECT f[7] AS target, count(*)::BIGINT AS n
+FROM (SELECT string_split(value, ' ') AS f FROM access_log) WHERE len(f) >= 7 GROUP BY 1
+"""
+
+TOP_REQUEST_TARGETS_SQL = f"SELECT * FROM ({REQUEST_TARGET_COUNTS_SQL}) ORDER BY n DESC, target LIMIT 20"
+
+TOP_URLS_SQL = r"""
+SELECT url, count(*)::BIGINT AS n FROM (
+  SELECT regexp_extract(value, '"[A-Z]+ ([^?\s]*)(?:\?\S*)? [A-Z]+/[0-9.]+"', 1) AS url FROM access_log
+  WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?\S*)? [A-Z]+/[0-9.]+"'))
+GROUP BY 1 ORDER BY n DESC, url LIMIT 100
+"""
+
+STATUS_COUNTS_PER_DAY_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, status, count(*)::BIGINT AS n FROM {_SQL_REQUESTS} GROUP BY 1, 2
+"""
+
+REQUESTS_PER_HOUR_OF_DAY_SQL = f"""
+SELECT hour(ts)::INTEGER AS hour, count(*)::BIGINT AS n, count(*) FILTER (WHERE status >= 400)::BIGINT AS errors
+FROM {_SQL_REQUESTS} GROUP BY 1
+"""
+
+BYTES_PER_PATH_SQL = f"""
+SELECT path, count(*)::BIGINT AS n, coalesce(sum(bytes), 0)::BIGINT AS total_bytes
+FROM {_SQL_REQUESTS} WHERE path IS NOT NULL GROUP BY 1
+"""
+
+ERROR_RATE_BY_PATH_SQL = f"""
+SELECT path, count(*)::BIGINT AS n, count(*) FILTER (WHERE status >= 400)::BIGINT AS errors,
+       (count(*) FILTER (WHERE status >= 400))::DOUBLE / count(*) AS error_rate
+FROM {_SQL_REQUESTS} WHERE path IS NOT NULL GROUP BY 1
+"""
+
+TOP_CLIENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, client)::INTEGER AS rank, * FROM (
+  SELECT client, count(*)::BIGINT AS n, count(*) FILTER (WHERE status >= 400)::BIGINT AS errors,
+         count(DISTINCT path)::BIGINT AS paths
+  FROM {_SQL_REQUESTS} GROUP BY 1)
+ORDER BY rank LIMIT 20
+"""
+
+DAILY_UNIQUE_CLIENTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, count(DISTINCT client)::BIGINT AS clients, count(*)::BIGINT AS n
+FROM {_SQL_REQUESTS} GROUP BY 1
+"""
+
+REFERRER_HOST_COUNTS_SQL = f"""
+SELECT host, count(*)::BIGINT AS n, count(DISTINCT client)::BIGINT AS clients FROM (
+  SELECT translate(regexp_extract(referrer, '://([^/?#:]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                   'abcdefghijklmnopqrstuvwxyz') AS host, client
+  FROM {_SQL_REQUESTS} WHERE strpos(referrer, '://') > 0)
+GROUP BY 1
+"""
+
+_SQL_SESSIONS = """
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY client ORDER BY ts, log_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY client ORDER BY ts, log_id) AS prev FROM {src})
+"""
+
+CLIENT_SESSIONS_SQL = f"""
+SELECT client, min(ts) AS session_start, max(ts) AS session_end, count(*)::BIGINT AS requests,
+       count(DISTINCT path)::BIGINT AS paths
+FROM ({_SQL_SESSIONS.format(src=_SQL_REQUESTS)}) GROUP BY client, sid
+"""
+
+PATH_TRANSITIONS_SQL = f"""
+SELECT from_path, path AS to_path, count(*)::BIGINT AS n FROM (
+  SELECT *, lag(path) OVER (PARTITION BY client, sid ORDER BY ts, log_id) AS from_path
+  FROM ({_SQL_SESSIONS.format(src=f"(SELECT * FROM {_SQL_REQUESTS} WHERE path IS NOT NULL)")}))
+WHERE from_path IS NOT NULL GROUP BY 1, 2
+"""

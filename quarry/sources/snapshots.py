@@ -1,0 +1,56 @@
+"""A keyed table kept up to date by merging batches, with a ledger of batches.
+
+Each applied batch writes a new immutable snapshot folder of the whole table
+and then appends one row (batch_id, snapshot) to a ledger table; the current
+table is the snapshot named by the ledger's last row. A batch already in the
+ledger is skipped, so re-running a batch is harmless, and a run that dies
+before its ledger row is written leaves the previous snapshot current.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LEDGER_SCHEMA = "batch_id string, seq bigint, snapshot string"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ledger_path = f"{self.root}/ledger"
+
+    def _ledger(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            raise
+
+    def applied(self) -> set[str]:
+        """Ids of the batches merged so far (a small table: one row per batch)."""
+        return {r.batch_id for r in self._ledger().select("batch_id").collect()}
+
+    def _last(self):
+        return self._ledger().orderBy(F.col("seq").desc()).limit(1).collect()
+
+    def current(self) -> DataFrame | None:
+        """The table as of the last applied batch, or None before the first."""
+        last = self._last()
+        return self.spark.read.parquet(last[0].snapshot) if last else None
+
+    def apply(self, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
+        """Merge one batch: `merge(current)` returns the new table. False if already applied."""
+        if batch_id in self.applied():
+            return False
+        last = self._last()
+        seq = last[0].seq + 1 if last else 0
+        snapshot = f"{self.root}/snapshots/{seq:06d}"
+        merge(self.current()).write.mode("overwrite").parquet(snapshot)
+        row = self.spark.createDataFrame([(batch_id, seq, snapshot)], LEDGER_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        return True
