@@ -18,3 +18,34 @@ def to_col(col: ColumnOrName) -> Column:
 def ntz(text: str) -> Column:
     """A TIMESTAMP_NTZ literal; wall-clock time, unaffected by the session zone."""
     return F.lit(text).cast("timestamp_ntz")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from one TIMESTAMP_NTZ to another, truncated toward zero.
+
+    NTZ subtraction is wall-clock arithmetic in every session zone, unlike
+    `timestamp_diff`, which reads NTZ values as local times.
+    """
+    return (to_col(end) - to_col(start)).cast("bigint")
+
+
+def ntz_micros(col: ColumnOrName) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970-01-01 00:00, read as UTC."""
+    return ((to_col(col) - ntz(_EPOCH_NTZ)).cast("decimal(24,6)") * 1000000).cast("bigint")
+
+
+def ntz_to_instant(col: ColumnOrName) -> Column:
+    """Read a wall-clock TIMESTAMP_NTZ as a UTC instant (TIMESTAMP).
+
+    Exact and independent of the session zone; streaming watermarks and
+    windows need a TIMESTAMP column.
+    """
+    return F.timestamp_micros(ntz_micros(col))
+
+
+def instant_to_ntz(col: ColumnOrName) -> Column:
+    """Inverse of `ntz_to_instant`: the UTC wall-clock time of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(to_col(col)), ntz(_EPOCH_NTZ))

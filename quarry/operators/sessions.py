@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import ntz
+from quarry.functions.columns import ntz, ntz_seconds_between
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -43,7 +43,7 @@ def sessionize(
     """
     order = [F.col(ts), *[F.col(t) for t in tiebreak]]
     rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
-        "_bucket", F.floor(F.timestamp_diff("SECOND", ntz(_EPOCH), F.col(ts)) / bucket_seconds)
+        "_bucket", F.floor(ntz_seconds_between(ntz(_EPOCH), F.col(ts)) / bucket_seconds)
     )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     rows = rows.withColumn("_prev_ts", F.lag(ts).over(in_bucket))

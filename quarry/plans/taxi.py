@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import ntz
+from quarry.functions.columns import ntz, ntz_seconds_between
 from quarry.functions.fields import hour_of
 from quarry.operators.aggregate import sum_by
 from quarry.operators.rank import sort_by_measure, top_k
@@ -100,7 +100,7 @@ def tip_rate_by_payment(trips: DataFrame) -> DataFrame:
 
 def trip_seconds() -> Column:
     """Whole seconds from pickup to dropoff."""
-    return F.timestamp_diff("SECOND", F.col(PICKUP), F.col(DROPOFF))
+    return ntz_seconds_between(PICKUP, DROPOFF)
 
 
 def trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -422,3 +422,9 @@ SELECT from_path, path AS to_path, count(*)::BIGINT AS n FROM (
   FROM ({_SQL_SESSIONS.format(src=f"(SELECT * FROM {_SQL_REQUESTS} WHERE path IS NOT NULL)")}))
 WHERE from_path IS NOT NULL GROUP BY 1, 2
 """
+
+REQUESTS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end,
+       count(*)::BIGINT AS n
+FROM {_SQL_REQUESTS} GROUP BY 1, 2
+"""
