@@ -78,7 +78,7 @@ def split_meteorite_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     reason = F.when(F.col("_n") != len(FIELDS), "field_count").when(F.col("id").isNull(), "bad_id")
     for n in bad:
-        reason = reason.when(F.col(f"_given_{n}") & F.col(n).isNull(), f"bad_{n}")
+        reason = reason.when(F.col(f"_given_{n}") & F.col(n).isNull(), f"bad_{n.removesuffix('_g')}")
     t = t.withColumn("reason", reason)
     rows = t.filter(F.col("reason").isNull()).select(
         "file_name", "line_no", "name", "id", "nametype", "recclass", "mass_g", "fall", "year", "reclat", "reclong"

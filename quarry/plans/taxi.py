@@ -66,8 +66,13 @@ def validate_taxi_trips(trips: DataFrame) -> DataFrame:
 
 
 def hourly_taxi_totals(trips: DataFrame) -> DataFrame:
-    """(hour, total): amount per pickup hour over all rows with a pickup, by ascending total."""
-    t = trips.filter(F.col(PICKUP).isNotNull()).select(hour_of(PICKUP).alias("hour"), "total_amount")
+    """(hour, total): amount per pickup hour over all rows with a pickup, by ascending total.
+
+    Every row counts, whatever its date; a record without an amount (a short
+    CSV line) is dropped.
+    """
+    t = trips.filter(F.col(PICKUP).isNotNull() & F.col("total_amount").isNotNull())
+    t = t.select(hour_of(PICKUP).alias("hour"), "total_amount")
     return sort_by_measure(sum_by(t, "hour", "total_amount"), "total", "hour")
 
 
