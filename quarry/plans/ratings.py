@@ -24,7 +24,7 @@ from quarry.functions.columns import ColumnOrName, to_col
 from quarry.functions.fields import band, utc_date_of_epoch
 from quarry.functions.text import collapse_white_space, strip_white_space
 from quarry.operators.aggregate import mean_by, merge_means
-from quarry.operators.rank import top_k
+from quarry.operators.rank import top_k, top_k_per_group
 from quarry.sources.readers import read_table
 
 # Rating band edges and labels: right-closed bins over the 0..5 scale.
@@ -330,3 +330,100 @@ UPSERT_LATEST_RATINGS_SQL = f"""
 SELECT user_id, movie_id, arg_max(rating, rated_at * 10 + rating) AS rating, max(rated_at) AS rated_at
 FROM ratings WHERE {_SQL_VALID} GROUP BY 1, 2
 """
+
+
+# --- learned models ---------------------------------------------------------------------------
+
+# Epoch seconds of 2015-01-01 00:00 UTC: ratings before it train, later ones test.
+TRAIN_BEFORE = 1420070400
+
+
+def fit_rating_biases(train: DataFrame, movie_shrink: float = 25.0, user_shrink: float = 25.0, rounds: int = 3):
+    """Fit rating = mean + user bias + movie bias with shrinkage toward zero.
+
+    Each bias is a regularised mean of residuals (sum / (n + shrink)); a few
+    alternating rounds refine both. Returns (mean, user_biases, movie_biases)
+    with the bias tables as (user_id, b_user) and (movie_id, b_movie). Every
+    step is one grouped aggregation and one join on the fitted table.
+    """
+    mu = train.select(F.avg("rating")).first()[0]
+    r = train.select("user_id", "movie_id", (F.col("rating") - mu).alias("res"))
+    b_user = r.select("user_id").distinct().withColumn("b_user", F.lit(0.0))
+    b_movie = None
+    for _ in range(rounds):
+        t = r.join(b_user, "user_id").select("movie_id", (F.col("res") - F.col("b_user")).alias("x"))
+        b_movie = t.groupBy("movie_id").agg((F.sum("x") / (F.count(F.lit(1)) + movie_shrink)).alias("b_movie"))
+        t = r.join(b_movie, "movie_id").select("user_id", (F.col("res") - F.col("b_movie")).alias("x"))
+        b_user = t.groupBy("user_id").agg((F.sum("x") / (F.count(F.lit(1)) + user_shrink)).alias("b_user"))
+    return mu, b_user, b_movie
+
+
+def rating_predictor(ratings: DataFrame, model_path: str | None = None, train_before: int = TRAIN_BEFORE) -> DataFrame:
+    """Predict later ratings from earlier ones: (user_id, movie_id, rating, prediction).
+
+    Ratings are the current ones per (user, movie). Rows rated before
+    `train_before` train the model; every later row whose user and movie both
+    occur in training is scored. Predictions are clipped to 0.5..5.0. With a
+    `model_path` the fitted mean and bias tables are saved there as Parquet.
+    """
+    current = latest_ratings(ratings)
+    train = current.filter(F.col("rated_at") < train_before)
+    test = current.filter(F.col("rated_at") >= train_before)
+    test = test.join(train.select("user_id").distinct(), "user_id", "left_semi")
+    test = test.join(train.select("movie_id").distinct(), "movie_id", "left_semi")
+    mu, b_user, b_movie = fit_rating_biases(train)
+    if model_path:
+        b_user.write.mode("overwrite").parquet(f"{model_path}/user_bias")
+        b_movie.write.mode("overwrite").parquet(f"{model_path}/movie_bias")
+        train.sparkSession.createDataFrame([(float(mu),)], "mean double").write.mode("overwrite").parquet(f"{model_path}/mean")
+    scored = test.join(b_user, "user_id").join(b_movie, "movie_id")
+    pred = F.least(F.lit(5.0), F.greatest(F.lit(0.5), F.lit(mu) + F.col("b_user") + F.col("b_movie")))
+    return scored.select("user_id", "movie_id", "rating", pred.alias("prediction"))
+
+
+def run_rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.workspace import scratch_path
+
+    return rating_predictor(_ratings(spark, data_dir), model_path=scratch_path(spark, "rating-model"))
+
+
+def movie_recommendations(ratings: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, seed: int = 3) -> DataFrame:
+    """(user_id, rank, movie_id, score): k movies a user has not rated, best first.
+
+    An ALS matrix factorisation is fitted on the current valid ratings. A user
+    who rated m movies can find at most m of them among the model's top
+    k + m, so users are grouped by the power of two above k + m and each group
+    asks the model for that many candidates; rated movies are removed with an
+    anti-join and the best k remain. Users with fewer than k unrated movies
+    get fewer rows.
+    """
+    from pyspark.ml.recommendation import ALS
+
+    current = latest_ratings(ratings).select("user_id", "movie_id", "rating")
+    als = ALS(
+        userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank, regParam=reg,
+        seed=seed, coldStartStrategy="drop", nonnegative=True,
+    )
+    model = als.fit(current)
+    rated = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
+    need = F.pow(F.lit(2), F.ceil(F.log2(F.col("m") + k))).cast("int")
+    rated = rated.withColumn("need", need)
+    sizes = sorted(r.need for r in rated.select("need").distinct().collect())
+    parts = []
+    for size in sizes:
+        users = rated.filter(F.col("need") == size).select(F.col("user_id"))
+        recs = model.recommendForUserSubset(users, size)
+        parts.append(recs.select("user_id", F.explode("recommendations").alias("r")))
+    if not parts:
+        return current.sparkSession.createDataFrame([], "user_id bigint, rank int, movie_id bigint, score double")
+    cands = parts[0]
+    for p in parts[1:]:
+        cands = cands.unionByName(p)
+    cands = cands.select("user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"), F.col("r.rating").cast("double").alias("score"))
+    unrated = cands.join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    best = top_k_per_group(unrated, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], k)
+    return best.select(F.col("user_id").cast("bigint"), "rank", "movie_id", "score")
+
+
+def run_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_recommendations(_ratings(spark, data_dir))
