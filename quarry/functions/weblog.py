@@ -81,17 +81,24 @@ def with_parsed_log_line(df: DataFrame, col: str = "value", flag: str = "parsed"
     ).drop("_parts", "_fast")
     g = {name: F.col(f"_g_{name}") for name in LOG_FIELDS}
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), g["mon"]).try_cast("int")
-    seconds = g["ss"].try_cast("int")
-    written = F.try_make_timestamp_ntz(
-        g["year"].try_cast("int"), month, g["day"].try_cast("int"), g["hh"].try_cast("int"), g["mi"].try_cast("int"), seconds
-    )
-    offset_min = g["off_h"].try_cast("int") * 60 + g["off_m"].try_cast("int")
+    # Numeric fields are digits by the pattern where present and NULL elsewhere,
+    # so plain casts cannot fail.
+    num = {k: g[k].cast("int") for k in ["day", "year", "hh", "mi", "ss", "off_h", "off_m", "status"]}
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), g["mon"]).cast("int")
+    written = F.try_make_timestamp_ntz(num["year"], month, num["day"], num["hh"], num["mi"], num["ss"])
+    offset_min = num["off_h"] * 60 + num["off_m"]
     signed = F.when(g["sign"] == "-", -offset_min).otherwise(offset_min)
-    ok = F.col("_match") & written.isNotNull() & (seconds < 60) & (g["off_m"].try_cast("int") < 60)
-    staged = staged.withColumn(flag, F.coalesce(ok, F.lit(False))).withColumn(
-        "_ts", F.timestamp_add("MINUTE", -signed, written)
-    ).withColumn("_req", F.when(g["request"].rlike(REQUEST), F.split(g["request"], " ", -1)))
+    ok = F.col("_match") & written.isNotNull() & (num["ss"] < 60) & (num["off_m"] < 60)
+    checked = F.struct(
+        F.coalesce(ok, F.lit(False)).alias("ok"),
+        F.timestamp_add("MINUTE", -signed, written).alias("ts"),
+        F.when(g["request"].rlike(REQUEST), F.split(g["request"], " ", -1)).alias("req"),
+        num["status"].alias("status"),
+    )
+    # A second generator keeps the validity test, computed once, from being
+    # pushed into the scan by a later filter on the flag.
+    staged = staged.select("*", F.inline(F.array(checked))).withColumnRenamed("ok", flag)
+    staged = staged.withColumnRenamed("ts", "_ts").withColumnRenamed("req", "_req").withColumnRenamed("status", "_status")
 
     def keep(c: Column) -> Column:
         return F.when(F.col(flag), c)
@@ -107,7 +114,7 @@ def with_parsed_log_line(df: DataFrame, col: str = "value", flag: str = "parsed"
         "path": F.substring_index(target, "?", 1),
         "query": F.when(F.instr(target, "?") > 0, F.substr(target, F.instr(target, "?") + 1)),
         "protocol": F.get(F.col("_req"), 2),
-        "status": g["status"].try_cast("int"),
+        "status": F.col("_status"),
         "bytes": g["bytes"].try_cast("bigint"),
         "referrer": F.when(combined, _dash_to_null(g["referrer"])),
         "agent": F.when(combined, _dash_to_null(g["agent"])),
