@@ -32,6 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_many(spark: SparkSession, paths: str | list[str], reader=None) -> DataFrame:
+    """Read several paths or globs as one table with one scan (a UNION ALL of the files).
+
+    `reader(spark, paths)` defaults to `read_lines`.
+    """
+    return (reader or read_lines)(spark, paths)
+
+
 def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:
     """One row per text line (`value`), optionally with the file it came from."""
     df = spark.read.text(path)

@@ -87,3 +87,24 @@ def test_frequent_items_bounds(spark):
     counted = dict(frequent_items(df, "word", 50).collect())
     assert all(counted[w] == exact[w] for w in counted)
     assert df.select(F.count("*")).first()[0] == total
+
+
+def test_row_operators(spark):
+    from quarry.operators.rows import drop_header_lines, drop_missing, explode_tokens, extract_matches, validate_rows
+
+    # made-up delimited rows with a header, blanks and junk
+    df = spark.createDataFrame(
+        [("h,x", None, "1"), ("a", " ", "2"), ("b", "x", "n/a"), ("c", "y", ""), ("h,y", "z", "3")],
+        "line string, s string, v string",
+    )
+    assert [r.line for r in drop_header_lines(df, "line", "h,").collect()] == ["a", "b", "c"]
+    assert [r.line for r in drop_missing(df, ["s"]).collect()] == ["b", "c", "h,y"]
+    kept = validate_rows(df, {"v": "bigint"}).collect()
+    assert [(r.line, r.v) for r in kept] == [("h,x", 1), ("a", 2), ("c", None), ("h,y", 3)]
+    try:
+        validate_rows(df, {"v": "bigint"}, on_error="fail").collect()
+        raise AssertionError("expected a failure")
+    except Exception as err:
+        assert "malformed" in str(err)
+    assert [r.match for r in extract_matches(df, "line", r"^h,(\w)").collect()] == ["x", "y"]
+    assert explode_tokens(df.select("line"), "line").count() == 7
