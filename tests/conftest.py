@@ -58,3 +58,8 @@ def odd() -> str:
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="quarry-test-")
+
+
+@pytest.fixture(scope="session")
+def data_dir_sf01() -> str:
+    return str(data_root() / "sf0.1")
