@@ -49,3 +49,14 @@ def ntz_to_instant(col: ColumnOrName) -> Column:
 def instant_to_ntz(col: ColumnOrName) -> Column:
     """Inverse of `ntz_to_instant`: the UTC wall-clock time of an instant."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(to_col(col)), ntz(_EPOCH_NTZ))
+
+
+def with_columns_once(df, columns: dict):
+    """Add columns computed exactly once per row, even when later filters use them.
+
+    Spark pushes a filter below the projection that defines its columns and
+    inlines their expressions, so an expensive parse referenced by a filter
+    and by the output runs twice. Columns produced by a generator are not
+    inlined: a one-element `inline` makes them a boundary.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

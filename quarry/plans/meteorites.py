@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import with_columns_once
 from quarry.functions.fields import parse_decimal, parse_long, split_quoted
 from quarry.functions.text import drop_trailing_cr, is_blank, strip_white_space
 from quarry.operators.rank import top_k_per_group
@@ -71,11 +72,10 @@ def split_meteorite_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "reclong": ~is_blank(f["reclong"]),
     }
     t = t.select(
-        "file_name", "line_no", "value", F.size("_f").alias("_n"),
+        "file_name", "line_no", "value", "_f", F.size("_f").alias("_n"),
         f["name"].alias("name"), f["nametype"].alias("nametype"), f["recclass"].alias("recclass"), f["fall"].alias("fall"),
-        *[c.alias(n) for n, c in typed.items()],
-        *[c.alias(f"_given_{n}") for n, c in bad.items()],
     )
+    t = with_columns_once(t, {**typed, **{f"_given_{n}": c for n, c in bad.items()}})
     reason = F.when(F.col("_n") != len(FIELDS), "field_count").when(F.col("id").isNull(), "bad_id")
     for n in bad:
         reason = reason.when(F.col(f"_given_{n}") & F.col(n).isNull(), f"bad_{n.removesuffix('_g')}")

@@ -129,17 +129,25 @@ def taxi_refund_pairs(trips: DataFrame) -> DataFrame:
     """Every refund row (negative total) with whether a trip it reverses exists.
 
     The reversed trip has the same vendor (NULLs equal), times, zones and
-    distance and the opposite total. Candidate originals are made distinct on
-    those keys first, so the join adds no rows.
+    distance and the opposite total. Trips are first narrowed to those whose
+    keys some refund asks for (a semi-join against the much smaller refund
+    side), then made distinct, so the final join adds no rows.
     """
     keys = ["vendor_id", PICKUP, DROPOFF, "pu_location_id", "do_location_id", "trip_distance"]
     refunds = trips.filter(F.col("total_amount") < 0).select(*keys, "total_amount")
-    originals = trips.filter(F.col("total_amount") > 0).select(
-        *[F.col(k).alias(f"o_{k}") for k in keys], (-F.col("total_amount")).alias("o_total")
-    ).distinct()
-    cond = [refunds["vendor_id"].eqNullSafe(originals["o_vendor_id"])]
-    cond += [refunds[k] == originals[f"o_{k}"] for k in keys[1:]]
-    cond += [refunds["total_amount"] == originals["o_total"]]
+    wanted = refunds.select(*[F.col(k).alias(f"w_{k}") for k in keys], (-F.col("total_amount")).alias("w_total")).distinct()
+    positive = trips.filter(F.col("total_amount") > 0).select(*keys, "total_amount")
+
+    def same(left, right, lp, rp, total_l, total_r):
+        cond = [left[f"{lp}vendor_id"].eqNullSafe(right[f"{rp}vendor_id"])]
+        cond += [left[f"{lp}{k}"] == right[f"{rp}{k}"] for k in keys[1:]]
+        return cond + [left[total_l] == right[total_r]]
+
+    # Only trips that some refund could reverse are kept before deduplicating.
+    found = positive.join(wanted, same(positive, wanted, "", "w_", "total_amount", "w_total"), "left_semi")
+    originals = found.select(*[F.col(k).alias(f"o_{k}") for k in keys], F.col("total_amount").alias("o_total")).distinct()
+    cond = same(refunds, originals, "", "o_", "total_amount", "o_total")
+    cond[-1] = refunds["total_amount"] == -originals["o_total"]
     joined = refunds.join(originals, cond, "left")
     return joined.select(PICKUP, DROPOFF, "pu_location_id", "do_location_id", "total_amount", F.col("o_total").isNotNull().alias("matched"))
 
