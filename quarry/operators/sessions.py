@@ -32,6 +32,7 @@ def sessionize(
     tiebreak: Sequence[str] = (),
     carry: Sequence[str] = (),
     bucket_seconds: int = 3600,
+    unique: str | None = None,
 ) -> DataFrame:
     """Add `session_start` to every row, plus `prev_<c>` for each column in `carry`.
 
@@ -40,7 +41,16 @@ def sessionize(
     previous row of the key. `prev_<c>` is `c` of the previous row in the same
     session, NULL on a session's first row; `session_first` flags that row.
     Rows with a NULL key or time are dropped.
+
+    With `unique` (a column listed in `tiebreak` whose copies also share key
+    and time), repeated copies are adjacent in that order and only the first
+    is kept, without a separate shuffle to deduplicate.
     """
+    if unique is not None and unique not in tiebreak:
+        raise ValueError("the unique column must be one of the tiebreak columns")
+    carry = list(carry)
+    if unique is not None and unique not in carry:
+        carry.append(unique)
     order = [F.col(ts), *[F.col(t) for t in tiebreak]]
     rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
         "_bucket", F.floor(ntz_seconds_between(ntz(_EPOCH), F.col(ts)) / bucket_seconds)
@@ -87,4 +97,6 @@ def sessionize(
     for c in carry:
         prev = F.when(first_in_bucket, F.col(f"_pb_{c}")).otherwise(F.col(f"_prev_{c}"))
         out = out.withColumn(f"prev_{c}", F.when(~F.col("session_first"), prev))
+    if unique is not None:
+        out = out.filter(~F.col(f"prev_{unique}").eqNullSafe(F.col(unique)) | F.col(f"prev_{unique}").isNull())
     return out.select(*df.columns, "session_start", "session_first", *[f"prev_{c}" for c in carry])

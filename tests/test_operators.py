@@ -108,3 +108,18 @@ def test_row_operators(spark):
         assert "malformed" in str(err)
     assert [r.match for r in extract_matches(df, "line", r"^h,(\w)").collect()] == ["x", "y"]
     assert explode_tokens(df.select("line"), "line").count() == 7
+
+
+def test_sessionize_drops_adjacent_copies(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(800):
+        rows.append((f"k{rnd.randrange(5)}", base + dt.timedelta(seconds=rnd.randrange(0, 4 * 3600)), i))
+    copies = rows + [r for r in rows if r[2] % 7 == 0] + [r for r in rows if r[2] % 11 == 0]
+    df = spark.createDataFrame(copies, "k string, ts timestamp_ntz, i bigint")
+    got = sessionize(df, "k", "ts", 300, tiebreak=["i"], carry=["i"], bucket_seconds=900, unique="i").collect()
+    want = _brute_sessions(rows, 300)
+    assert sorted(r.i for r in got) == sorted(want)
+    for r in got:
+        assert (r.session_start, r.prev_i) == want[r.i]
