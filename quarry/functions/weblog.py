@@ -18,8 +18,10 @@ from quarry.functions.columns import ColumnOrName, to_col
 # English month abbreviations, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
+# (?s): a quoted request, referrer or agent may hold any character, line
+# terminators such as CR or U+0085 included.
 LOG_LINE = (
-    r"^(\S+) (\S+) (\S+) "
+    r"(?s)^(\S+) (\S+) (\S+) "
     r"\[(\d{2})/(" + "|".join(MONTHS) + r")/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] "
     r'"(.*?)" (\d{3}) (\d+|-)'
     r'(?:( )"(.*?)" "(.*?)")?'

@@ -323,7 +323,7 @@ def run_site_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- SQL of the same results, for DuckDB over the same tables ------------------------------
 
 _SQL_LOG_LINE = (
-    r"^(\S+) (\S+) (\S+) \[(\d{2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(\d{4}):(\d{2}):(\d{2}):(\d{2}) "
+    r"(?s)^(\S+) (\S+) (\S+) \[(\d{2})/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/(\d{4}):(\d{2}):(\d{2}):(\d{2}) "
     r'([+-])(\d{2})(\d{2})\] "(.*?)" (\d{3}) (\d+|-)(?:( )"(.*?)" "(.*?)")?\s*$'
 )
 _SQL_GROUPS = "['client','ident','usr','dd','mon','yyyy','hh','mi','ss','sign','oh','om','request','status','bytes','combined','referrer','agent']"
