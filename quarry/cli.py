@@ -118,8 +118,10 @@ def movie_mean_ratings(spark, a, mode):
 
 
 def movie_rating_bands(spark, a, mode):
+    """movie_id and band records; a mean outside 0..5 prints its band as NULL."""
     r = _ratings_csv(spark, a.input)
-    sinks.write_records(ratings.movie_rating_bands(r), a.output, mode, sep="\t")
+    bands = ratings.movie_rating_bands(r).select("movie_id", F.coalesce("band", F.lit("NULL")).alias("band"))
+    sinks.write_records(bands, a.output, mode, sep="\t")
 
 
 def rating_bands_from_partials(spark, a, mode):
@@ -139,6 +141,68 @@ def validate_taxi_trips(spark, a, mode):
     sinks.write_table(rejected, a.rejects, mode)
 
 
+def dedupe_access_log(spark, a, mode):
+    """Keep one row per log_id of a collected-lines table; the output is a table."""
+    sinks.write_table(weblog.dedupe_access_log(spark.read.parquet(a.input)), a.output, mode)
+
+
+def upsert_latest_ratings(spark, a, mode):
+    """Merge one batch of ratings into the keyed table of current ratings."""
+    from quarry.sources.snapshots import SnapshotTable
+
+    batch = readers.read_csv(spark, a.input, schema=ratings.RATINGS_SCHEMA)
+    applied = SnapshotTable(spark, a.table).apply(a.batch_id, lambda current: ratings.upsert_latest_ratings(current, batch))
+    print("applied" if applied else f"batch {a.batch_id} was applied before; nothing changed")
+
+
+def merge_rating_summary(spark, a, mode):
+    """Merge the per-movie (mean, n) summary of one rating batch into the stored summary."""
+    from quarry.sources.snapshots import SnapshotTable
+
+    batch = readers.read_csv(spark, a.input, schema=ratings.RATINGS_SCHEMA)
+    applied = SnapshotTable(spark, a.table).apply(a.batch_id, lambda current: ratings.merge_movie_rating_summary(current, batch))
+    print("applied" if applied else f"batch {a.batch_id} was applied before; nothing changed")
+
+
+def _stream(spark, a, build, schema):
+    from quarry.streaming.sink import run_available
+
+    src = spark.readStream.option("maxFilesPerTrigger", a.max_files)
+    stream = src.text(a.input) if schema is None else src.schema(schema).parquet(a.input)
+    run_available(build(stream), a.output, a.checkpoint)
+
+
+def stream_word_count(spark, a, mode):
+    """Count words of new text files in a folder; a restart resumes where it stopped."""
+    from quarry.streaming import jobs
+
+    _stream(spark, a, jobs.word_counts, None)
+
+
+def stream_url_counts(spark, a, mode):
+    """Count URLs of newly collected log-line tables, each log_id once."""
+    from quarry.streaming import jobs
+
+    _stream(spark, a, jobs.url_counts, COLLECTED_LOG_SCHEMA)
+
+
+def stream_requests_per_minute(spark, a, mode):
+    """Requests per minute of log time over newly collected log-line tables."""
+    from quarry.streaming import jobs
+
+    _stream(spark, a, jobs.requests_per_minute, COLLECTED_LOG_SCHEMA)
+
+
+def stream_taxi_revenue(spark, a, mode):
+    """Trips and revenue per 15-minute pickup window over new trip tables."""
+    from quarry.streaming import jobs
+
+    _stream(spark, a, jobs.taxi_revenue_windows, taxi.TRIP_SCHEMA)
+
+
+COLLECTED_LOG_SCHEMA = "log_id bigint, server string, received_at timestamp_ntz, value string"
+
+
 def hourly_taxi_totals(spark, a, mode):
     trips = readers.read_csv(spark, a.input, schema=taxi.TRIP_SCHEMA)
     out = taxi.hourly_taxi_totals(trips)
@@ -166,6 +230,13 @@ JOBS = {
     "validate_ratings": (validate_ratings, ["input", "output", "rejects"]),
     "validate_taxi_trips": (validate_taxi_trips, ["input", "output", "rejects"]),
     "hourly_taxi_totals": (hourly_taxi_totals, ["input", "output"]),
+    "dedupe_access_log": (dedupe_access_log, ["input", "output"]),
+    "upsert_latest_ratings": (upsert_latest_ratings, ["input", "table", "batch_id"]),
+    "merge_rating_summary": (merge_rating_summary, ["input", "table", "batch_id"]),
+    "stream_word_count": (stream_word_count, ["input", "output", "checkpoint"]),
+    "stream_url_counts": (stream_url_counts, ["input", "output", "checkpoint"]),
+    "stream_requests_per_minute": (stream_requests_per_minute, ["input", "output", "checkpoint"]),
+    "stream_taxi_revenue": (stream_taxi_revenue, ["input", "output", "checkpoint"]),
 }
 
 
@@ -185,6 +256,8 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--keep-unmatched", action="store_true", help="count lines without a request under ''")
         if name == "yearly_mean_close":
             s.add_argument("--fail-on-malformed", action="store_true")
+        if name.startswith("stream_"):
+            s.add_argument("--max-files", type=int, default=1000, help="files per micro-batch")
     return p
 
 

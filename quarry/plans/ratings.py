@@ -427,3 +427,18 @@ def movie_recommendations(ratings: DataFrame, k: int = 10, rank: int = 10, reg:
 
 def run_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_recommendations(_ratings(spark, data_dir))
+
+
+def score_rating_pairs(spark: SparkSession, model_path: str, pairs: DataFrame) -> DataFrame:
+    """Score (user_id, movie_id) pairs with a model saved by `rating_predictor`.
+
+    Unknown users or movies get a zero bias, so every pair gets a prediction
+    in 0.5..5.0.
+    """
+    mu = spark.read.parquet(f"{model_path}/mean").first()[0]
+    b_user = spark.read.parquet(f"{model_path}/user_bias")
+    b_movie = spark.read.parquet(f"{model_path}/movie_bias")
+    scored = pairs.join(b_user, "user_id", "left").join(b_movie, "movie_id", "left")
+    raw = F.lit(mu) + F.coalesce("b_user", F.lit(0.0)) + F.coalesce("b_movie", F.lit(0.0))
+    pred = F.least(F.lit(5.0), F.greatest(F.lit(0.5), raw))
+    return scored.select(*pairs.columns, pred.alias("prediction"))

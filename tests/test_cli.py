@@ -80,3 +80,31 @@ def test_class_mean_mass_quotes_keys(spark, tmp_dir):
     ])
     cli.main(["class_mean_mass", f"{tmp_dir}/m", f"{tmp_dir}/out"])
     assert _read_all(f"{tmp_dir}/out") == ['"Iron, IIAB" 10.0 1', "L6 4.0 1"]
+
+
+def test_batches_merge_once_in_any_order(spark, tmp_dir):
+    header = "user_id,movie_id,rating,rated_at"
+    _write(f"{tmp_dir}/b1/r.csv", [header, "1,1,3.0,10", "1,2,4.0,10"])
+    _write(f"{tmp_dir}/b2/r.csv", [header, "1,1,2.0,20", "1,2,5.0,5", "2,1,9.0,1"])
+    for order in (["b1", "b2", "b2"], ["b2", "b1"]):
+        table = f"{tmp_dir}/latest-{order[0]}"
+        for b in order:
+            cli.main(["upsert_latest_ratings", f"{tmp_dir}/{b}", table, b])
+        from quarry.sources.snapshots import SnapshotTable
+
+        current = SnapshotTable(spark, table).current()
+        assert {tuple(r) for r in current.collect()} == {(1, 1, 2.0, 20), (1, 2, 4.0, 10)}
+        assert SnapshotTable(spark, table).applied() == {"b1", "b2"}
+
+
+def test_stream_word_count_resumes(spark, tmp_dir):
+    from quarry.streaming.sink import read_current
+
+    _write(f"{tmp_dir}/in/a.txt", ["for the tide", "For"])
+    args = ["stream_word_count", f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt", "--max-files", "1"]
+    cli.main(args)
+    _write(f"{tmp_dir}/in/b.txt", ["the end"])
+    cli.main(args)
+    cli.main(args)
+    got = dict(read_current(spark, f"{tmp_dir}/out", ["word"]).collect())
+    assert got == {"for": 2, "the": 2, "tide": 1, "end": 1}

@@ -68,3 +68,12 @@ def test_recommendations_skip_rated_movies(spark, sf0001):
     per_user = out.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("top")).collect()
     assert all(1 <= x.n <= 10 and x.top == x.n for x in per_user)
     assert len(per_user) == current.select("user_id").distinct().count()
+
+
+def test_saved_rating_model_scores_new_pairs(spark, sf001, tmp_dir):
+    r = spark.read.parquet(f"{sf001}/ratings.parquet")
+    first = {(x.user_id, x.movie_id): x.prediction for x in ratings.rating_predictor(r, model_path=f"{tmp_dir}/m").collect()}
+    pairs = spark.createDataFrame([(u, m) for u, m in first] + [(10**12, 1)], "user_id bigint, movie_id bigint")
+    again = {(x.user_id, x.movie_id): x.prediction for x in ratings.score_rating_pairs(spark, f"{tmp_dir}/m", pairs).collect()}
+    assert all(abs(again[k] - v) < 1e-12 for k, v in first.items())
+    assert 0.5 <= again[(10**12, 1)] <= 5.0
