@@ -158,7 +158,9 @@ def usable_for_fares(trips: DataFrame) -> DataFrame:
     return t.filter((F.col("total_amount") > 0) & (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100))
 
 
-def taxi_fare_model(trips: DataFrame, model_path: str | None = None, train_last_day: int = 21) -> DataFrame:
+def taxi_fare_model(
+    trips: DataFrame, model_path: str | None = None, train_last_day: int = 21, trees: int = 20, depth: int = 5
+) -> DataFrame:
     """Fit a gradient-boosted tree model of the total from trip features.
 
     Features: distance, duration, pickup hour, weekday, rate code, passenger
@@ -183,7 +185,7 @@ def taxi_fare_model(trips: DataFrame, model_path: str | None = None, train_last_
     )
     features = ["trip_distance", "minutes", "hour", "weekday", "ratecode", "passengers", "pu", "do"]
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(labelCol="total_amount", featuresCol="features", maxDepth=6, maxIter=40, seed=11)
+    gbt = GBTRegressor(labelCol="total_amount", featuresCol="features", maxDepth=depth, maxIter=trees, seed=11)
     train, test = t.filter("train"), t.filter(~F.col("train"))
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     if model_path:

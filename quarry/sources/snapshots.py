@@ -45,12 +45,14 @@ class SnapshotTable:
 
     def apply(self, batch_id: str, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
         """Merge one batch: `merge(current)` returns the new table. False if already applied."""
-        if batch_id in self.applied():
+        entries = self._ledger().collect()
+        if any(e.batch_id == batch_id for e in entries):
             return False
-        last = self._last()
-        seq = last[0].seq + 1 if last else 0
+        last = max(entries, key=lambda e: e.seq, default=None)
+        seq = last.seq + 1 if last else 0
         snapshot = f"{self.root}/snapshots/{seq:06d}"
-        merge(self.current()).write.mode("overwrite").parquet(snapshot)
+        current = self.spark.read.parquet(last.snapshot) if last else None
+        merge(current).write.mode("overwrite").parquet(snapshot)
         row = self.spark.createDataFrame([(batch_id, seq, snapshot)], LEDGER_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.ledger_path)
         return True
