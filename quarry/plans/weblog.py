@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.weblog import raw_target, request_url, url_host, url_path, with_parsed_log_line
 from quarry.operators.aggregate import merge_counts
 from quarry.operators.graph import pagerank
-from quarry.operators.rank import top_k
+from quarry.operators.rank import top_k, top_k_per_group
 from quarry.operators.sessions import sessionize
 from quarry.sources.readers import read_table
 
@@ -120,6 +120,23 @@ def top_urls(logs: DataFrame, k: int = 100, keep_unmatched: bool = False) -> Dat
     return top_k(url_counts(logs, keep_unmatched), [F.col("n").desc(), F.col("url").asc()], k, rank=None)
 
 
+def top_urls_per_server(logs: DataFrame, k: int = 10) -> DataFrame:
+    """(server, rank, url, n): the k most requested URL paths of each collecting host.
+
+    Lines are counted as in `top_urls` (every collected line, query
+    stripped), per host; ties by url. The per-host limit runs before the
+    shuffle, so a busy host ships at most k rows per task.
+    """
+    u = logs.select("server", request_url("value").alias("url")).filter(F.col("url").isNotNull())
+    counts = u.groupBy("server", "url").agg(F.count(F.lit(1)).alias("n"))
+    best = top_k_per_group(counts, ["server"], [F.col("n").desc(), F.col("url").asc()], k)
+    return best.select("server", "rank", "url", "n")
+
+
+def run_top_urls_per_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_urls_per_server(_logs(spark, data_dir))
+
+
 def merge_count_partials(partials: DataFrame) -> DataFrame:
     """Merge (target, n) partial counts of earlier runs into one count per target."""
     return merge_counts(partials.withColumnRenamed(partials.columns[0], "target"), "target")
@@ -430,3 +447,11 @@ SELECT date_trunc('minute', ts) AS window_start, date_trunc('minute', ts) + INTE
        count(*)::BIGINT AS n
 FROM {_SQL_REQUESTS} GROUP BY 1, 2
 """
+
+TOP_URLS_PER_SERVER_SQL = r"""
+SELECT server, rank::INTEGER AS rank, url, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY server ORDER BY n DESC, url) AS rank FROM (
+    SELECT server, regexp_extract(value, '"[A-Z]+ ([^?\s]*)(?:\?\S*)? [A-Z]+/[0-9.]+"', 1) AS url, count(*)::BIGINT AS n
+    FROM access_log WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?\S*)? [A-Z]+/[0-9.]+"') GROUP BY 1, 2))
+WHERE rank <= 10
+"""
