@@ -1,0 +1 @@
+"""Column functions: Column in, Column out, built from Spark SQL expressions."""

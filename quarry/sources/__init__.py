@@ -1,0 +1 @@
+"""Readers, sinks and the snapshot table used to merge batches."""
