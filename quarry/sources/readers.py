@@ -7,11 +7,12 @@ of its files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.fields import split_fields
+from quarry.operators.sequence import running_offsets
 
 # Schemas of the partial outputs one job writes for another to merge.
 COUNT_PARTIAL_SCHEMA = "key string, n bigint"
@@ -51,17 +52,24 @@ def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = Fal
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(file_name, line_no, value) with 1-based line numbers per file.
 
-    Each file is read whole by one task to number its lines, so this suits
-    many files of moderate size; a carriage return before the newline is
-    kept, as a line reader returns it. A final newline ends the last line.
+    Files are split across tasks as usual; lines are numbered inside each
+    split (its rows arrive in file order) and each split's offset is the
+    number of lines in the earlier splits of its file. Only `\n` ends a line,
+    so a carriage return before it is kept, as a line reader returns it.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text")
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        "value",
     )
-    body = F.when(F.col("text").endswith("\n"), F.expr("substr(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    lines = whole.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"))
-    lines = lines.filter(~((F.col("value") == "") & (F.length(body) == 0)))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    in_split = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    t = raw.withColumn("_i", F.row_number().over(in_split))
+    splits = t.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per split; a file's splits are few (its size over the split size).
+    splits = running_offsets(splits, "file_name", "_block", "_n", "_before", bucket=1 << 40)
+    t = t.join(splits.select("file_name", "_block", "_before"), ["file_name", "_block"])
+    return t.select("file_name", (F.col("_before") + F.col("_i")).cast("int").alias("line_no"), "value")
 
 
 def read_csv(

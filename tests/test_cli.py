@@ -108,3 +108,22 @@ def test_stream_word_count_resumes(spark, tmp_dir):
     cli.main(args)
     got = dict(read_current(spark, f"{tmp_dir}/out", ["word"]).collect())
     assert got == {"for": 2, "the": 2, "tide": 1, "end": 1}
+
+
+def test_numbered_lines_across_splits(spark, tmp_dir):
+    from quarry.sources.readers import read_numbered_lines
+
+    want = {}
+    for f in range(3):
+        lines = [f"file{f} line {i} " + "x" * (i * 7 % 90) + ("\r" if f == 1 else "") for i in range(1, 4001 + 900 * f)]
+        _write(f"{tmp_dir}/nl/f{f}.txt", lines)
+        want.update({(f"f{f}.txt", i + 1): v for i, v in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+        df = read_numbered_lines(spark, f"{tmp_dir}/nl")
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.value for r in df.collect()}
+        assert spark.read.text(f"{tmp_dir}/nl").rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == want
