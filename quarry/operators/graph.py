@@ -24,8 +24,9 @@ def pagerank(
     without out-edges is spread evenly over all nodes; `1 - damping` is spread
     evenly as teleportation. Iterates until the L1 change between two
     iterations is below `tol`. Each iteration is one join of the transition
-    table with the current ranks and one aggregation by destination; ranks are
-    checkpointed each iteration to keep the plan short.
+    table with the current ranks and one aggregation by destination; each
+    iteration's ranks are checkpointed into the shared checkpoint folder,
+    which keeps the plan short and survives lost executors.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("w") > 0))
@@ -40,7 +41,15 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
 
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
+    def settle(df):
+        # Cached first, so the checkpoint writes the computed ranks instead of
+        # computing them a second time.
+        df = df.persist()
+        out = cut_lineage(df)
+        df.unpersist()
+        return out
+
+    ranks = settle(nodes.withColumn("rank", F.lit(1.0 / n)))
     for i in range(1, max_iter + 1):
         dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -51,7 +60,7 @@ def pagerank(
             "node", "dangling",
             (F.lit(base) + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
         )
-        new = cut_lineage(new)
+        new = settle(new)
         if i % check_every == 0 or i == max_iter:
             diff = new.alias("a").join(ranks.alias("b"), "node").agg(
                 F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))
