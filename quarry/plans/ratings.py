@@ -53,7 +53,9 @@ def rating_rejection(col: ColumnOrName = "rating") -> Column:
 
 
 def is_valid_rating(col: ColumnOrName = "rating") -> Column:
-    return rating_rejection(col).isNull()
+    """The validity test as a plain conjunction, so Parquet can skip row groups by rating."""
+    r = to_col(col)
+    return r.isNotNull() & ~F.isnan(r) & (r >= 0.5) & (r <= 5.0) & (r * 2 == F.floor(r * 2))
 
 
 def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -57,8 +57,14 @@ def split_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return t.filter(F.col("reason").isNull()).drop("reason"), t.filter(F.col("reason").isNotNull())
 
 
+def is_valid_trip(start: str = MONTH_START, end: str = MONTH_END) -> Column:
+    """The validity test as a plain conjunction, so Parquet can skip row groups by pickup time."""
+    p, d = F.col(PICKUP), F.col(DROPOFF)
+    return p.isNotNull() & (p >= ntz(start)) & (p < ntz(end)) & (d >= p)
+
+
 def valid_trips(trips: DataFrame) -> DataFrame:
-    return trips.filter(trip_rejection().isNull())
+    return trips.filter(is_valid_trip())
 
 
 def validate_taxi_trips(trips: DataFrame) -> DataFrame:
