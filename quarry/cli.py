@@ -48,12 +48,12 @@ def inverted_index(spark, a, mode):
 
 
 def request_target_counts(spark, a, mode):
-    sinks.write_csv(weblog.request_target_counts(_lines(spark, a.input)), a.output, mode, sep="\t")
+    sinks.write_partials(weblog.request_target_counts(_lines(spark, a.input)), a.output, mode)
 
 
 def top_request_targets(spark, a, mode):
     """Two chained passes: counts written as tab-separated partials, then ranked."""
-    sinks.write_csv(weblog.request_target_counts(_lines(spark, a.input)), a.work, mode, sep="\t")
+    sinks.write_partials(weblog.request_target_counts(_lines(spark, a.input)), a.work, mode)
     counts = readers.read_partials(spark, a.work).withColumnRenamed("key", "target")
     ranked = weblog.top_targets_of_counts(counts, a.k)
     sinks.write_ranked(ranked, a.output, [F.col("n").desc(), F.col("target").asc()], mode, sep="\t")
@@ -66,12 +66,12 @@ def top_urls(spark, a, mode):
 
 def merge_counts(spark, a, mode):
     merged = weblog.merge_count_partials(readers.read_partials(spark, a.input))
-    sinks.write_csv(merged, a.output, mode, sep="\t")
+    sinks.write_partials(merged, a.output, mode)
 
 
 def merge_means(spark, a, mode):
     merged = prices.merge_mean_partials(readers.read_partials(spark, a.input, readers.MEAN_PARTIAL_SCHEMA))
-    sinks.write_csv(merged, a.output, mode, sep="\t")
+    sinks.write_partials(merged, a.output, mode)
 
 
 def parse_access_log(spark, a, mode):

@@ -40,10 +40,6 @@ QUOTED_REQUEST = r'"[A-Z]+ [^?\s]*(?:\?\S*)? [A-Z]+/[0-9.]+"'
 # regex replacement; a line that does not match stays unchanged and lacks the marker.
 _MARK = "\u0002log\u0002"
 _SEP = "\u0001"
-PARSED_FIELDS = [
-    "client", "remote_user", "ts", "method", "target", "path", "query", "protocol",
-    "status", "bytes", "referrer", "agent",
-]
 
 
 def _dash_to_null(c: Column) -> Column:

@@ -28,6 +28,11 @@ EXACT_CSV = {
 }
 
 
+# Partials also keep NULL and the empty string apart: NULL is written as \N,
+# and an empty string as "".
+PARTIAL_CSV = {**EXACT_CSV, "sep": "\t", "header": "false", "nullValue": "\\N"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` stored as `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -114,5 +119,5 @@ def skip_first_line(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_partials(spark: SparkSession, path: str | list[str], schema: str = COUNT_PARTIAL_SCHEMA) -> DataFrame:
-    """Tab-separated partial outputs of earlier runs, with no header."""
-    return spark.read.options(header="false", sep="\t", mode="FAILFAST", **EXACT_CSV).schema(schema).csv(path)
+    """Tab-separated partial outputs of earlier runs, with no header (see `write_partials`)."""
+    return spark.read.options(mode="FAILFAST", emptyValue="", **PARTIAL_CSV).schema(schema).csv(path)

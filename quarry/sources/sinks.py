@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import format_record
-from quarry.sources.readers import EXACT_CSV
+from quarry.sources.readers import EXACT_CSV, PARTIAL_CSV
 
 SAVE_MODES = ("error", "errorifexists", "overwrite", "append", "ignore")
 
@@ -38,6 +38,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", sep: str = " ", hea
     )
 
 
+def write_partials(df: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()) -> None:
+    """Tab-separated partial results for a later merge; `read_partials` reads them back exactly."""
+    writer = df.write.mode(_mode(mode)).options(**PARTIAL_CSV)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
+
+
 def write_records(df: DataFrame, path: str, mode: str = "error", sep: str = "\t") -> None:
     """Unquoted fields joined by `sep`, one line per row, no trailing separator."""
     write_lines(df.select(format_record(df.columns, sep).alias("value")), path, mode)
