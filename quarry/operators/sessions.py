@@ -44,7 +44,10 @@ def sessionize(
 
     With `unique` (a column listed in `tiebreak` whose copies also share key
     and time), repeated copies are adjacent in that order and only the first
-    is kept, without a separate shuffle to deduplicate.
+    is kept, without a separate shuffle to deduplicate. Copies of one value all
+    meet in one window partition, so this suits few copies per value;
+    deduplicate beforehand (map-side combined) when one value may repeat
+    very often.
     """
     if unique is not None and unique not in tiebreak:
         raise ValueError("the unique column must be one of the tiebreak columns")

@@ -292,11 +292,11 @@ def client_sessions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     """One row per client session: start, end, requests and distinct paths.
 
     A session ends when a client is idle for more than `gap_seconds`.
-    Re-sent copies share log_id and time, so the sessionizer drops them while
-    it orders each client's requests; no separate deduplication shuffle.
+    Copies are dropped first by log_id, with map-side combining, so even a
+    line re-sent very many times reaches the sessionizer once.
     """
-    r = parse_access_log(logs).select("client", "ts", "path", "log_id")
-    s = sessionize(r, "client", "ts", gap_seconds, tiebreak=["log_id"], unique="log_id")
+    r = distinct_requests(logs).select("client", "ts", "path", "log_id")
+    s = sessionize(r, "client", "ts", gap_seconds, tiebreak=["log_id"])
     return s.groupBy("client", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
@@ -306,8 +306,8 @@ def client_sessions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 def path_transitions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(from_path, to_path, n): consecutive requests of a session, in time order."""
-    r = parse_access_log(logs).select("client", "ts", "path", "log_id").filter(F.col("path").isNotNull())
-    s = sessionize(r, "client", "ts", gap_seconds, tiebreak=["log_id"], carry=["path"], unique="log_id")
+    r = distinct_requests(logs).select("client", "ts", "path", "log_id").filter(F.col("path").isNotNull())
+    s = sessionize(r, "client", "ts", gap_seconds, tiebreak=["log_id"], carry=["path"])
     moves = s.filter(~F.col("session_first")).select(F.col("prev_path").alias("from_path"), F.col("path").alias("to_path"))
     return moves.groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("n"))
 
