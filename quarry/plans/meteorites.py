@@ -5,8 +5,8 @@ files with the header
 `name;id;nametype;recclass;mass (g);fall;year;reclat;reclong;GeoLocation`.
 A double-quoted field may hold the separator.
 
-`load_meteorite_file` makes the typed table; `class_mean_mass` follows the
-original job and reads the raw lines itself.
+`load_meteorite_file` makes the typed table; `class_mean_mass` reads the raw
+lines itself and checks only the class and mass fields.
 
 The `run_*` functions take a folder holding `meteorite_lines.parquet`.
 """

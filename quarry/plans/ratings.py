@@ -3,7 +3,7 @@
 `ratings` holds (user_id, movie_id, rating, rated_at epoch seconds) and may
 carry NULL, NaN, out-of-scale and off-step ratings, repeats and re-ratings.
 A *valid* rating is on the half-star scale 0.5..5.0. The per-movie mean and
-its bands follow the original job, which counts every non-NULL, non-NaN row.
+its bands count every non-NULL, non-NaN row, whatever its value.
 
 Joins with `movies` happen after ratings are aggregated per movie, so a movie
 rated by a large share of users adds one row to the join, not millions.
