@@ -1,4 +1,7 @@
-"""The command-line jobs read files and write files."""
+"""The command-line jobs read files and write files.
+
+Every file written here is made up for the tests.
+"""
 
 import glob
 import os

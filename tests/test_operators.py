@@ -1,4 +1,4 @@
-"""Operators against brute-force Python versions on generated rows."""
+"""Operators against brute-force Python versions on generated rows (made up for the tests)."""
 
 import datetime as dt
 import random
