@@ -2,7 +2,7 @@
 
 A plain window partitioned by the key sends all rows of a key to one task;
 one crawler can hold a large share of a log. Here rows are windowed per
-(key, time bucket) instead (five minutes by default), and only one summary
+(key, time bucket) instead (15 minutes by default), and only one summary
 row per bucket is windowed per key to stitch sessions across bucket edges. The number of buckets of a key
 is bounded by its time span, not by its row count.
 """
@@ -31,7 +31,7 @@ def sessionize(
     gap_seconds: int,
     tiebreak: Sequence[str] = (),
     carry: Sequence[str] = (),
-    bucket_seconds: int = 300,
+    bucket_seconds: int = 900,
     unique: str | None = None,
 ) -> DataFrame:
     """Add `session_start` to every row, plus `prev_<c>` for each column in `carry`.
