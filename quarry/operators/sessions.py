@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import ntz, ntz_seconds_between
+from quarry.workspace import cut_lineage
 
 _EPOCH = "1970-01-01 00:00:00"
+# Most hot buckets whose cut points are broadcast to every task.
+BROADCAST_CUTS = 100_000
 
 
 def _later_than(ts: Column, prev: Column, gap_seconds: int) -> Column:
@@ -24,6 +27,23 @@ def _later_than(ts: Column, prev: Column, gap_seconds: int) -> Column:
     return ts > F.timestamp_add("SECOND", F.lit(gap_seconds), prev)
 
 
+def _split_hot_buckets(rows: DataFrame, key: str, max_rows: int, splits: int) -> DataFrame:
+    """Set `_bucket`: the time bucket, cut at time quantiles where one key's bucket is hot."""
+    sizes = rows.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_n"))
+    hot = rows.join(sizes.filter(F.col("_n") > max_rows).select(key, "_tb"), [key, "_tb"], "left_semi")
+    qs = [i / splits for i in range(1, splits)]
+    cuts = hot.groupBy(key, "_tb").agg(F.percentile_approx("_sec", qs, 10000).alias("_cuts"))
+    cuts = cut_lineage(cuts)
+    n_hot = cuts.count()
+    if n_hot == 0:
+        return rows.withColumn("_bucket", F.col("_tb") * splits).drop("_sec", "_tb")
+    # One row per hot bucket, checked before it is broadcast; beyond the limit a shuffle join.
+    side = F.broadcast(cuts) if n_hot <= BROADCAST_CUTS else cuts
+    t = rows.join(side, [key, "_tb"], "left")
+    sub = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_sec"))), F.lit(0))
+    return t.withColumn("_bucket", F.col("_tb") * splits + sub).drop("_cuts", "_sec", "_tb")
+
+
 def sessionize(
     df: DataFrame,
     key: str,
@@ -33,6 +53,8 @@ def sessionize(
     carry: Sequence[str] = (),
     bucket_seconds: int = 900,
     unique: str | None = None,
+    max_bucket_rows: int | None = None,
+    splits: int = 64,
 ) -> DataFrame:
     """Add `session_start` to every row, plus `prev_<c>` for each column in `carry`.
 
@@ -48,6 +70,12 @@ def sessionize(
     meet in one window partition, so this suits few copies per value;
     deduplicate beforehand (map-side combined) when one value may repeat
     very often.
+
+    With `max_bucket_rows`, a bucket holding more rows of one key is cut into
+    up to `splits` sub-buckets at approximate time quantiles of its rows; the
+    cut points are checkpointed, so every use of the plan sees the same ones.
+    This costs one more pass over the input to count bucket sizes, so it is
+    meant for inputs where one key may burst within a single bucket.
     """
     if unique is not None and unique not in tiebreak:
         raise ValueError("the unique column must be one of the tiebreak columns")
@@ -55,9 +83,13 @@ def sessionize(
     if unique is not None and unique not in carry:
         carry.append(unique)
     order = [F.col(ts), *[F.col(t) for t in tiebreak]]
-    rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
-        "_bucket", F.floor(ntz_seconds_between(ntz(_EPOCH), F.col(ts)) / bucket_seconds)
-    )
+    rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    rows = rows.withColumn("_sec", ntz_seconds_between(ntz(_EPOCH), F.col(ts)))
+    rows = rows.withColumn("_tb", F.floor(F.col("_sec") / bucket_seconds))
+    if max_bucket_rows is None:
+        rows = rows.withColumn("_bucket", F.col("_tb")).drop("_sec", "_tb")
+    else:
+        rows = _split_hot_buckets(rows, key, max_bucket_rows, splits)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     rows = rows.withColumn("_prev_ts", F.lag(ts).over(in_bucket))
     for c in carry:

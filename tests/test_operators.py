@@ -45,6 +45,20 @@ def test_sessionize_matches_brute_force(spark):
         assert r.session_first == (r.prev_i is None)
 
 
+def test_sessionize_splits_hot_buckets(spark):
+    rnd = random.Random(13)
+    base = dt.datetime(2026, 3, 1)
+    # made-up burst: one hot key with most rows inside a few minutes
+    rows = [("hot", base + dt.timedelta(seconds=rnd.randrange(0, 600)), i) for i in range(1500)]
+    rows += [(f"k{rnd.randrange(10)}", base + dt.timedelta(seconds=rnd.randrange(0, 7200)), 1500 + i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i bigint").repartition(5)
+    got = sessionize(df, "k", "ts", 20, tiebreak=["i"], carry=["i"], max_bucket_rows=100, splits=16).collect()
+    want = _brute_sessions(rows, 20)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r.session_start, r.prev_i) == want[r.i], r
+
+
 def test_exact_gap_continues_session(spark):
     t0 = dt.datetime(2026, 3, 1, 10, 0)
     rows = [("a", t0, 1), ("a", t0 + dt.timedelta(minutes=30), 2), ("a", t0 + dt.timedelta(minutes=60, seconds=1), 3)]
