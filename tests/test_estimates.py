@@ -176,3 +176,18 @@ def test_location_clusters_cover_located_rows(spark, sf001):
     located = meteorites._located(rows).count()
     assert sum(c.n for c in clusters) == located
     assert all(-90 <= c.center_lat <= 90 and -180 <= c.center_lon <= 180 for c in clusters)
+
+
+def test_estimates_hold_at_larger_scale(spark, data_dir_sf01):
+    logs = spark.read.parquet(f"{data_dir_sf01}/access_log.parquet")
+    exact = {r.day: r.clients for r in weblog.daily_unique_clients(logs).collect()}
+    est = {r.day: r.clients_estimate for r in weblog.approx_daily_unique_clients(logs).collect()}
+    assert set(est) == set(exact) and all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+    lines = spark.read.parquet(f"{data_dir_sf01}/text_lines.parquet")
+    counts = {r.word: r.n for r in text.word_count(lines).collect()}
+    total = sum(counts.values())
+    top = {r.word: r.n_estimate for r in text.approx_top_words(lines).collect()}
+    assert all(counts[w] <= n <= counts[w] + 0.001 * total for w, n in top.items())
+    assert all(w in top for w, c in counts.items() if c >= 0.01 * total)
+    row = text.approx_distinct_words(lines).first()
+    assert row.tokens == total and abs(row.distinct_words - len(counts)) <= 0.02 * len(counts)
