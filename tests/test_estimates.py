@@ -8,6 +8,7 @@ import math
 import unicodedata
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -76,8 +77,9 @@ def _python_meteorites(lines):
     return out
 
 
-def test_meteorite_loader_matches_csv_module(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/meteorite_lines.parquet")
+@pytest.mark.parametrize("scale", ["sf001", "data_dir_sf01"])
+def test_meteorite_loader_matches_csv_module(spark, request, scale):
+    lines = spark.read.parquet(f"{request.getfixturevalue(scale)}/meteorite_lines.parquet")
     py = _python_meteorites(lines)
     plain = regex.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
     want = {}
