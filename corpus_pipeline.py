@@ -1 +1,69 @@
-"""Turn raw documents into packed training sequences, stage by stage."""
+"""Turn raw documents into packed training sequences, stage by stage.
+
+Every stage reads what the one before it wrote, so a failed run can go on from the
+last finished stage.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.llm.decontamination import benchmark_overlaps
+from quarry.llm.near_duplicates import without_near_duplicates
+from quarry.llm.packing import pack_documents
+from quarry.llm.quality import score_quality
+from quarry.llm.queries import quality_labels
+from quarry.llm.secrets import mask_secrets
+from quarry.workspace import scratch_path
+
+#: Documents below this quality score are rejected.
+LEAST_QUALITY = 0.5
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    return score_quality(docs, quality_labels(spark, data_dir), docs.columns).filter(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return without_near_duplicates(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    leaks = benchmark_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def mask_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with credentials that look live masked in their texts."""
+    masked = mask_secrets(docs.withColumn("owner", F.col("source"))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token pieces with their places in sequences of 4096 tokens; the tokenizer's folder is in TOKENIZER_DIR."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+STAGES = [
+    ("quality classifier", drop_low_quality),
+    ("near-duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("secret scan", mask_live_secrets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder; each result is written to the shared scratch folder and read again."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for _, stage in STAGES:
+        path = scratch_path(spark, stage.__name__)
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

@@ -152,3 +152,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return named.join(first, "root").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_rows", "text_hash", (F.struct("doc_id", "text_hash") == F.col("first")).alias("is_first")
     )
+
+
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The rows of `docs` with one text of each class of near-duplicates; repeated rows of that text go too."""
+    first = near_duplicates(docs, threshold).filter("is_first").select("doc_id", F.col("text_hash").alias("__hash")).distinct()
+    marked = docs.withColumn("__hash", F.xxhash64("text"))
+    same = [F.coalesce("doc_id", F.lit(-1)).alias("__id"), "__hash"]
+    kept = marked.select("*", same[0]).join(first.select(*same), ["__id", "__hash"], "left_semi")
+    return kept.dropDuplicates(["__id", "__hash"]).select(*docs.columns)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.decontamination import benchmark_overlaps
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.nearest import quantized, top_inner_products
 from quarry.llm.packing import pack_documents
+from quarry.llm.quality import score_quality
 from quarry.llm.repeats import remove_repeated_passages
+from quarry.llm.secrets import BASE, find_secrets, listed
+from quarry.llm.sharding import assign_shards
+from quarry.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +40,62 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_table(spark, data_dir, "documents"), window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt evenly into 40 shards in a shuffled order."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    rows = _table(spark, data_dir, "documents").select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return assign_shards(rows, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector."""
+    vectors = quantized(_table(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the extent of the overlap."""
+    return benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document; a document's source is its owner."""
+    found = find_secrets(_table(spark, data_dir, "documents").withColumnRenamed("source", "owner"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == BASE.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, BASE), F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"), F.size("live").cast("long").alias("n_live"),
+    )
+
+
+def _fold(n: int) -> Column:
+    """Remainder of the id's checksum, which decides what learning may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels that learning may see."""
+    return _table(spark, data_dir, "labels").filter(_fold(4) != 2).select("doc_id", F.col("quality").alias("label"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learned from three quarters of the labels."""
+    scores = score_quality(_table(spark, data_dir, "documents"), quality_labels(spark, data_dir), ["doc_id"])
+    return _judged(scores.withColumnRenamed("quality_score", "score"), _fold(4) == 2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; two thirds of the labels calibrate the scores."""
+    labels = _table(spark, data_dir, "labels").filter(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(score_toxicity(_table(spark, data_dir, "documents"), labels), _fold(3) == 1)

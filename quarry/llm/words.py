@@ -132,6 +132,19 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return done
 
 
+def beginnings(words: Words, alphabet: Alphabet, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in bytes: which words are longer than that, and the hashes of their beginnings."""
+    sizes = words.ends - words.starts
+    chosen = np.flatnonzero(sizes > lengths.start)
+    sums = np.full(len(chosen), len(lengths), np.uint64)
+    for n in range(1, lengths.stop):
+        longer = sizes[chosen] > max(n, lengths.start)
+        chosen, sums = chosen[longer], sums[longer]
+        sums = sums * np.uint64(_BASE) + alphabet.values[words.data[words.starts[chosen] + n - 1]]
+        if n in lengths:
+            yield chosen, mix(sums + np.uint64(n))
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into pieces of at most so many bytes of text, or one row."""
     _, cuts = _bytes_and_bounds(batch.column(column))
