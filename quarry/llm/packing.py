@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -24,54 +24,68 @@ GROUP_TOKENS = 4 << 20
 _MOST_CACHED = 1_000_000
 
 
+class _Parts(dict):
+    """Token ids of each part of a word, made once, as the bytes of 32-bit numbers."""
+
+    #: Byte-level vocabularies write a printable Latin-1 byte as itself and the others, in order, from U+0100 on.
+    _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    _letters = dict(zip(_printable, _printable)) | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_printable}))}
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, part: str) -> bytes:
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(self._letters)
+        value = self[part] = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        return value
+
+
 class WordTokenizer:
     """Ids of texts from a word-level BPE file, the same as `Tokenizer.encode(..., add_special_tokens=False)`.
 
-    That vocabulary drops white space and never joins words, so each distinct
-    word of a batch is encoded once and its ids are copied to all its places.
+    That vocabulary ignores case, drops white space and never joins words, so each
+    distinct word of a batch is encoded once and its ids are copied to all its places.
+    Words with characters beyond Latin script go through the tokenizer as they are.
     """
 
-    _plain = re.compile(r"[!-~À-ɏ]+").fullmatch
-    _parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+    _unusual = "[^!-~À-įı-ſ]"
+    _split = re.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^\na-z0-9ß-öø-ſ]+").findall
+    _gap = np.uint32(0xFFFFFFFF)
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-
-    def _part(self, part: str) -> tuple[int, ...]:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = tuple(t.id for t in self.tokenizer.model.tokenize(part)) if part.isascii() else tuple(self.tokenizer.encode(part, add_special_tokens=False).ids)
-            self.parts[part] = ids
-        return ids
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        ids = self.words.get(word)
-        if ids is None:
-            if self._plain(word):
-                ids = tuple(i for part in self._parts(word.lower()) for i in self._part(part))
-            else:
-                ids = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-            self.words[word] = ids
-        return ids
+        self.parts = _Parts(self.tokenizer)
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids of these distinct words, and where each word's ids begin and end."""
+        if len(self.parts) > _MOST_CACHED:
+            self.parts.clear()
+        self.parts["\n"] = self._gap.tobytes()
+        unusual = pc.match_substring_regex(words, self._unusual)
+        usual = words.filter(pc.invert(unusual))
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(usual)], pa.int32()), usual), "\n")[0].as_py()
+        others = [np.array([*self.tokenizer.encode(w, add_special_tokens=False).ids, self._gap], np.uint32) for w in words.filter(unusual).to_pylist()]
+        ids = b"".join(map(self.parts.__getitem__, self._split(lines.lower() + "\n" * bool(len(usual)))))
+        flat = np.concatenate([np.frombuffer(ids, np.uint32), *others])
+        gaps = np.flatnonzero(flat == self._gap)
+        order = np.argsort(unusual.to_numpy(zero_copy_only=False), kind="stable")
+        first, last = np.empty_like(gaps), np.empty_like(gaps)
+        last[order] = gaps
+        first[order[1:]] = gaps[:-1] + 1
+        first[order[:1]] = 0
+        return flat, first, last
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin; a null text has none."""
-        if len(self.words) > _MOST_CACHED:
-            self.words.clear()
-            self.parts.clear()
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         places = split.flatten().dictionary_encode()
-        ids = [self._word(word) for word in places.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        flat, first, last = self._words(places.dictionary)
         index = places.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[index]
+        lengths = (last - first)[index]
         ends = np.cumsum(lengths)
-        first = (np.cumsum(sizes) - sizes)[index]
-        out = flat[np.repeat(first - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
+        out = flat[np.repeat(first[index] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
         words = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))])
         return out, np.concatenate([[0], ends])[words]
 
@@ -154,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, g
         n = 0
         end = np.array([END_ID], np.uint16 if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 8 << 20):
                 tokens, bounds = tokenizer.encode(part.column("text"))
                 tokens = tokens.astype(end.dtype)
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
