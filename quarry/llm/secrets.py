@@ -22,7 +22,6 @@ PATTERNS = {
     "random": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])(?=[A-Z0-9_-]{0,64}[a-z])(?=[a-z0-9_-]{0,64}[A-Z])[A-Za-z0-9_-]{24,}", 0, 24),
 }
 BASE = ("assign", "access", "hex")
-_KINDS = F.array(*map(F.lit, PATTERNS))
 _SPAN = "struct<start:int,kind:int,end:int,value:bigint>"
 
 
@@ -48,7 +47,8 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
 
 def listed(spans: Column | str) -> Column:
     """kind:start:end of each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(_KINDS, s["kind"]), s["start"], s["end"])), ",")
+    kinds = F.array(*map(F.lit, PATTERNS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
 def find_secrets(docs: DataFrame, example_owners: int = 5) -> DataFrame:
