@@ -109,7 +109,8 @@ def class_mean_mass(spark, a, mode):
 
 
 def _ratings_csv(spark, path):
-    return readers.read_csv(spark, path, schema=ratings.RATINGS_SCHEMA)
+    """Ratings of a file; rows without a user or movie id are malformed and dropped."""
+    return readers.read_csv(spark, path, schema=ratings.RATINGS_SCHEMA, titles={"rated_at": "timestamp"}).dropna(subset=["user_id", "movie_id"])
 
 
 def movie_mean_ratings(spark, a, mode):
@@ -130,7 +131,7 @@ def rating_bands_from_partials(spark, a, mode):
 
 
 def validate_ratings(spark, a, mode):
-    valid, rejected = ratings.split_ratings(readers.read_csv(spark, a.input, schema=ratings.RATINGS_SCHEMA))
+    valid, rejected = ratings.split_ratings(_ratings_csv(spark, a.input))
     sinks.write_table(valid, a.output, mode)
     sinks.write_table(rejected, a.rejects, mode)
 
@@ -150,7 +151,7 @@ def upsert_latest_ratings(spark, a, mode):
     """Merge one batch of ratings into the keyed table of current ratings."""
     from quarry.sources.snapshots import SnapshotTable
 
-    batch = readers.read_csv(spark, a.input, schema=ratings.RATINGS_SCHEMA)
+    batch = _ratings_csv(spark, a.input)
     applied = SnapshotTable(spark, a.table).apply(a.batch_id, lambda current: ratings.upsert_latest_ratings(current, batch))
     print("applied" if applied else f"batch {a.batch_id} was applied before; nothing changed")
 
@@ -159,7 +160,7 @@ def merge_rating_summary(spark, a, mode):
     """Merge the per-movie (mean, n) summary of one rating batch into the stored summary."""
     from quarry.sources.snapshots import SnapshotTable
 
-    batch = readers.read_csv(spark, a.input, schema=ratings.RATINGS_SCHEMA)
+    batch = _ratings_csv(spark, a.input)
     applied = SnapshotTable(spark, a.table).apply(a.batch_id, lambda current: ratings.merge_movie_rating_summary(current, batch))
     print("applied" if applied else f"batch {a.batch_id} was applied before; nothing changed")
 

@@ -11,11 +11,11 @@ from quarry.functions.columns import ColumnOrName, to_col
 from quarry.functions.text import escape_literal
 
 # A plain decimal: optional sign, digits with an optional dot part, no exponent.
-PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?\d+$"
+PLAIN_INTEGER = r"^[+-]?\d+\z"
 # A date written YYYY-MM-DD.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def split_fields(col: ColumnOrName, sep: str) -> Column:
@@ -66,14 +66,30 @@ def parse_iso_date(col: ColumnOrName) -> Column:
     return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def parse_as(col: ColumnOrName, kind: str = "double") -> Column:
+    """Text as a value of a Spark type; NULL for text that is malformed or out of range.
+
+    Numbers are plain decimals or integers, dates YYYY-MM-DD.
+    """
+    if kind in ("tinyint", "smallint", "int", "integer", "bigint", "long"):
+        return parse_long(col).try_cast(kind)
+    if kind in ("double", "float") or kind.startswith("decimal"):
+        return parse_decimal(col).try_cast(kind)
+    if kind == "date":
+        return parse_iso_date(col)
+    if kind in ("string", "boolean", "timestamp", "timestamp_ntz"):
+        return to_col(col).try_cast(kind)
+    raise ValueError(f"no text form is defined for type {kind}")
+
+
 def year_of(col: ColumnOrName) -> Column:
-    """Calendar year of a date or a wall-clock timestamp."""
-    return F.year(to_col(col)).cast("int")
+    """Calendar year of a date or a wall-clock timestamp; NULL for text that is neither."""
+    return F.year(to_col(col).try_cast("date")).cast("int")
 
 
 def hour_of(col: ColumnOrName) -> Column:
-    """Hour of a TIMESTAMP_NTZ as written; no time-zone conversion."""
-    return F.hour(to_col(col)).cast("int")
+    """Hour of a wall-clock time as written, without time-zone conversion; NULL for text that is no time."""
+    return F.hour(to_col(col).try_cast("timestamp_ntz")).cast("int")
 
 
 def utc_date_of_epoch(col: ColumnOrName) -> Column:

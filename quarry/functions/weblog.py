@@ -34,7 +34,7 @@ LOG_FIELDS = [
 # A request made of METHOD, target and PROTOCOL.
 REQUEST = r"^[A-Z]+ \S+ [A-Z]+/[0-9.]+$"
 # First quoted request anywhere in a line: METHOD path[?query] PROTOCOL.
-QUOTED_REQUEST = r'"[A-Z]+ [^?\s]*(?:\?\S*)? [A-Z]+/[0-9.]+"'
+QUOTED_REQUEST = r'"[A-Z]+ [^?\s]*(?:\?[^ ]*)? [A-Z]+/[0-9.]+"'
 
 # Marker and separator used to lay the captured fields of a line out in one
 # regex replacement; a line that does not match stays unchanged and lacks the marker.

@@ -23,7 +23,7 @@ def pagerank(
     Rank flows along edges in proportion to their weight; the rank of nodes
     without out-edges is spread evenly over all nodes; `1 - damping` is spread
     evenly as teleportation. Iterates until the L1 change between two
-    iterations is below `tol`. Each iteration is one join of the transition
+    iterations is below `tol`, and raises if `max_iter` don't suffice. Each iteration is one join of the transition
     table with the current ranks and one aggregation by destination; each
     iteration's ranks are checkpointed into the shared checkpoint folder,
     which keeps the plan short and survives lost executors.
@@ -68,6 +68,8 @@ def pagerank(
             ranks = new
             if diff is not None and diff < tol:
                 break
+            if i == max_iter:
+                raise RuntimeError(f"ranks still move by {diff} after {max_iter} iterations; allow more, or a larger tol")
         else:
             ranks = new
     return ranks.select(F.col("node"), F.col("rank"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quarry.functions.fields import parse_decimal, parse_long
+from quarry.functions.fields import parse_as
 from quarry.functions.text import is_blank, tokenize
 
 
@@ -26,11 +26,6 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(keep)
 
 
-def parse_number(col, kind: str = "double"):
-    """Text to a number: plain integers for integral kinds, plain decimals otherwise."""
-    return parse_long(col).cast(kind) if kind in ("int", "integer", "bigint", "long") else parse_decimal(col)
-
-
 def validate_rows(df: DataFrame, fields: Mapping[str, str], on_error: str = "drop") -> DataFrame:
     """Convert text fields to the given types; drop or fail on rows that do not convert.
 
@@ -43,7 +38,7 @@ def validate_rows(df: DataFrame, fields: Mapping[str, str], on_error: str = "dro
     bad = F.lit(False)
     parsed = {}
     for c, kind in fields.items():
-        value = parse_number(F.col(c), kind)
+        value = parse_as(F.col(c), kind)
         given = ~is_blank(c) if types[c] == "string" else F.col(c).isNotNull()
         malformed = given & value.isNull()
         bad = bad | malformed

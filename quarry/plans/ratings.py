@@ -66,7 +66,7 @@ def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def validate_ratings(ratings: DataFrame) -> DataFrame:
-    return split_ratings(ratings)[0]
+    return valid_ratings(ratings)
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:

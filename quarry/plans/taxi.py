@@ -68,7 +68,7 @@ def valid_trips(trips: DataFrame) -> DataFrame:
 
 
 def validate_taxi_trips(trips: DataFrame) -> DataFrame:
-    return split_trips(trips)[0].select(*TRIP_COLUMNS)
+    return valid_trips(trips).select(*TRIP_COLUMNS)
 
 
 def hourly_taxi_totals(trips: DataFrame) -> DataFrame:

@@ -377,8 +377,8 @@ TOP_REQUEST_TARGETS_SQL = f"SELECT * FROM ({REQUEST_TARGET_COUNTS_SQL}) ORDER BY
 
 TOP_URLS_SQL = r"""
 SELECT url, count(*)::BIGINT AS n FROM (
-  SELECT regexp_extract(value, '"[A-Z]+ ([^?\s]*)(?:\?\S*)? [A-Z]+/[0-9.]+"', 1) AS url FROM access_log
-  WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?\S*)? [A-Z]+/[0-9.]+"'))
+  SELECT regexp_extract(value, '"[A-Z]+ ([^?\s]*)(?:\?[^ ]*)? [A-Z]+/[0-9.]+"', 1) AS url FROM access_log
+  WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?[^ ]*)? [A-Z]+/[0-9.]+"'))
 GROUP BY 1 ORDER BY n DESC, url LIMIT 100
 """
 
@@ -451,7 +451,7 @@ FROM {_SQL_REQUESTS} GROUP BY 1, 2
 TOP_URLS_PER_SERVER_SQL = r"""
 SELECT server, rank::INTEGER AS rank, url, n FROM (
   SELECT *, row_number() OVER (PARTITION BY server ORDER BY n DESC, url) AS rank FROM (
-    SELECT server, regexp_extract(value, '"[A-Z]+ ([^?\s]*)(?:\?\S*)? [A-Z]+/[0-9.]+"', 1) AS url, count(*)::BIGINT AS n
-    FROM access_log WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?\S*)? [A-Z]+/[0-9.]+"') GROUP BY 1, 2))
+    SELECT server, regexp_extract(value, '"[A-Z]+ ([^?\s]*)(?:\?[^ ]*)? [A-Z]+/[0-9.]+"', 1) AS url, count(*)::BIGINT AS n
+    FROM access_log WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?[^ ]*)? [A-Z]+/[0-9.]+"') GROUP BY 1, 2))
 WHERE rank <= 10
 """

@@ -7,11 +7,11 @@ of its files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.fields import split_fields
+from quarry.functions.fields import parse_as, split_fields
 from quarry.operators.sequence import running_offsets
 
 # Schemas of the partial outputs one job writes for another to merge.
@@ -47,13 +47,21 @@ def read_many(spark: SparkSession, paths: str | list[str], reader=None) -> DataF
 
 
 def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:
-    """One row per text line (`value`), optionally with the file it came from."""
-    df = spark.read.text(path)
+    """One row per text line (`value`), optionally with the file it came from.
+
+    Only `\\n` ends a line; a carriage return is part of the text.
+    """
+    df = spark.read.text(path, lineSep="\n")
     if with_file:
-        df = df.select(F.col("_metadata.file_path").alias("file_name"), "value")
+        df = df.select(_file_path().alias("file_name"), "value")
     return df
 
 
+def _file_path() -> Column:
+    """The path of a row's file as it is written in the store; Spark gives it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(file_name, line_no, value) with 1-based line numbers per file.
 
@@ -63,7 +71,7 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     so a carriage return before it is kept, as a line reader returns it.
     """
     raw = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
+        _file_path().alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         "value",
@@ -83,18 +91,32 @@ def read_csv(
     schema: StructType | str | None = None,
     sep: str = ",",
     header: bool = True,
+    titles: dict[str, str] | None = None,
 ) -> DataFrame:
     """Delimited files with a header line per file, honouring double quotes.
 
-    With a schema nothing is inferred; without one, types are inferred in an
-    extra pass over the data.
+    With a schema, each column is found by its title in the header, where case,
+    spaces and underscores don't matter; `titles` gives another title for a column. A
+    missing column is an error, and other columns are skipped. All files of one call
+    must share one header. Without a header, columns follow the schema's order.
+    Without a schema, types are inferred in an extra pass over the data.
     """
     reader = spark.read.options(header=str(header).lower(), sep=sep, **EXACT_CSV)
     if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.option("inferSchema", "true").csv(path)
+    if not header:
+        return reader.schema(schema).csv(path)
+
+    def plain(title: str) -> str:
+        return title.replace("_", "").replace(" ", "").lower()
+
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    raw = reader.csv(path)
+    found = {plain(title): title for title in raw.columns}
+    titled = {f.name: found.get(plain(f.name)) or found.get(plain((titles or {}).get(f.name, f.name))) for f in fields}
+    if missing := [name for name, title in titled.items() if not title]:
+        raise ValueError(f"no column for {', '.join(missing)} among {', '.join(raw.columns)}")
+    return raw.select(*(raw[f"`{titled[f.name]}`"].try_cast(f.dataType).alias(f.name) for f in fields))
 
 
 def read_positional(spark: SparkSession, path: str | list[str], sep: str, fields: dict[str, tuple[int, str]]) -> DataFrame:
@@ -103,8 +125,8 @@ def read_positional(spark: SparkSession, path: str | list[str], sep: str, fields
     `fields` maps an output name to (0-based position, Spark type). A missing
     field or one that does not convert is NULL.
     """
-    parts = split_fields(F.col("value"), sep)
-    cols = [F.get(parts, pos).try_cast(typ).alias(name) for name, (pos, typ) in fields.items()]
+    parts = split_fields(F.regexp_replace("value", r"\r\z", ""), sep)
+    cols = [parse_as(F.get(parts, pos), typ).alias(name) for name, (pos, typ) in fields.items()]
     return read_lines(spark, path).select(*cols)
 
 

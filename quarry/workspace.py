@@ -1,14 +1,12 @@
 """Where jobs keep intermediate tables, checkpoints and streaming state.
 
 Jobs write intermediate data under the folder the cluster names in
-`spark.checkpoint.dir`, which every executor can reach. Only a local-mode
-session without that setting gets a fresh private folder, so that tests and
-single-machine runs work unchanged.
+`spark.checkpoint.dir`, which every executor can reach. A session without that
+setting uses a folder in its warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
