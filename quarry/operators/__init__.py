@@ -1 +1 @@
-"""Reusable DataFrame operators: aggregates and merges, top-k, sessions, PageRank, sketches."""
+"""Reusable DataFrame operators: aggregates and merges, top-k, sessions, PageRank."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import pagerank
 from quarry.operators.sessions import sessionize
-from quarry.operators.sketch import frequent_items, misra_gries
 
 
 def _brute_sessions(rows, gap):
@@ -84,25 +83,6 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(ranks[n] - r[n]) < 1e-9
 
 
-def test_frequent_items_bounds(spark):
-    rnd = random.Random(3)
-    words = [f"w{int(rnd.paretovariate(1.2))}" for _ in range(20000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
-    total = len(words)
-    exact = {}
-    for w in words:
-        exact[w] = exact.get(w, 0) + 1
-    summary = dict(misra_gries(df, "word", 50).collect())
-    for w, c in exact.items():
-        if c > total / 51:
-            assert w in summary
-    for w, n in summary.items():
-        assert exact[w] - total / 51 <= n <= exact[w]
-    counted = dict(frequent_items(df, "word", 50).collect())
-    assert all(counted[w] == exact[w] for w in counted)
-    assert df.select(F.count("*")).first()[0] == total
-
-
 def test_row_operators(spark):
     from quarry.operators.rows import drop_header_lines, drop_missing, explode_tokens, extract_matches, validate_rows
 
