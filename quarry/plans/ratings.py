@@ -182,6 +182,10 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFC")
 
 
+# Spark copies a deterministic function into every filter on its result and runs it again there.
+nfc = nfc.asNondeterministic()
+
+
 def normalise_tag(tag: ColumnOrName = "tag") -> Column:
     """NFC, lowercased, trimmed of White_Space, inner white space runs made one space."""
     return collapse_white_space(strip_white_space(F.lower(nfc(to_col(tag)))))

@@ -60,3 +60,14 @@ def test_core_jobs_stay_in_the_jvm(tables):
                text.tfidf_top_terms(tables["text_lines"]), weblog.client_sessions(tables["access_log"])]:
         p = plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_tags_are_normalised_once(spark, sf0001):
+    plan = ratings.run_tag_counts(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_valid_rows_are_filtered_by_the_scan(spark, sf0001):
+    for job in (ratings.run_validate_ratings, taxi.run_validate_taxi_trips):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [" in plan and "PushedFilters: []" not in plan
