@@ -1,137 +1,60 @@
-"""Gap-based sessions per key that stay parallel when one key is hot.
+"""Sessions and successions per key that stay parallel when one key is hot.
 
-A plain window partitioned by the key sends all rows of a key to one task;
-one crawler can hold a large share of a log. Here rows are windowed per
-(key, time bucket) instead (15 minutes by default), and only one summary
-row per bucket is windowed per key to stitch sessions across bucket edges. The number of buckets of a key
-is bounded by its time span, not by its row count.
+A plain window partitioned by the key sends all rows of a key to one task, and
+one crawler can hold a large share of a log. Time is therefore cut into slots as
+long as the gap that ends a session. Two rows of a slot always belong to one
+session, so only one summary row per key and slot has to be put in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import ntz, ntz_seconds_between
-from quarry.workspace import cut_lineage
+from quarry.functions.columns import ntz_micros
 
-_EPOCH = "1970-01-01 00:00:00"
-# Most hot buckets whose cut points are broadcast to every task.
-BROADCAST_CUTS = 100_000
 
+def time_slot(ts: str, seconds: int) -> Column:
+    """Start of the slot of so many seconds that holds a TIMESTAMP_NTZ, in microseconds since 1970."""
+    return ntz_micros(ts) - F.pmod(ntz_micros(ts), F.lit(seconds * 1_000_000))
 
-def _later_than(ts: Column, prev: Column, gap_seconds: int) -> Column:
-    """ts more than gap_seconds after prev (a gap of exactly gap_seconds continues)."""
-    return ts > F.timestamp_add("SECOND", F.lit(gap_seconds), prev)
 
+def _within(gap_seconds: int, earlier: Column, later: Column) -> Column:
+    return later <= F.timestamp_add("SECOND", F.lit(gap_seconds), earlier)
 
-def _split_hot_buckets(rows: DataFrame, key: str, max_rows: int, splits: int) -> DataFrame:
-    """Set `_bucket`: the time bucket, cut at time quantiles where one key's bucket is hot."""
-    sizes = rows.groupBy(key, "_tb").agg(F.count(F.lit(1)).alias("_n"))
-    hot = rows.join(sizes.filter(F.col("_n") > max_rows).select(key, "_tb"), [key, "_tb"], "left_semi")
-    qs = [i / splits for i in range(1, splits)]
-    cuts = hot.groupBy(key, "_tb").agg(F.percentile_approx("_sec", qs, 10000).alias("_cuts"))
-    cuts = cut_lineage(cuts)
-    n_hot = cuts.count()
-    if n_hot == 0:
-        return rows.withColumn("_bucket", F.col("_tb") * splits).drop("_sec", "_tb")
-    # One row per hot bucket, checked before it is broadcast; beyond the limit a shuffle join.
-    side = F.broadcast(cuts) if n_hot <= BROADCAST_CUTS else cuts
-    t = rows.join(side, [key, "_tb"], "left")
-    sub = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_sec"))), F.lit(0))
-    return t.withColumn("_bucket", F.col("_tb") * splits + sub).drop("_cuts", "_sec", "_tb")
 
+def session_starts(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """(key, slot, session_start) for every slot in which a key has rows.
 
-def sessionize(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    gap_seconds: int,
-    tiebreak: Sequence[str] = (),
-    carry: Sequence[str] = (),
-    bucket_seconds: int = 900,
-    unique: str | None = None,
-    max_bucket_rows: int | None = None,
-    splits: int = 64,
-) -> DataFrame:
-    """Add `session_start` to every row, plus `prev_<c>` for each column in `carry`.
+    `spans` has (key, slot, first, last): the earliest and latest time of some of the
+    key's rows in a slot of `gap_seconds`. A session goes on as long as the key is
+    never idle for more than `gap_seconds`. A window partition holds one row per slot.
+    """
+    slots = spans.groupBy(key, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy(key).orderBy("slot")
+    goes_on = _within(gap_seconds, F.lag("last").over(in_order), F.col("first"))
+    slots = slots.withColumn("start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("first")))
+    return slots.select(key, "slot", F.last("start", ignorenulls=True).over(in_order).alias("session_start"))
 
-    Rows of a key are ordered by `ts`, then `tiebreak`. A session starts at a
-    key's first row and at every row more than `gap_seconds` after the
-    previous row of the key. `prev_<c>` is `c` of the previous row in the same
-    session, NULL on a session's first row; `session_first` flags that row.
-    Rows with a NULL key or time are dropped.
 
-    With `unique` (a column listed in `tiebreak` whose copies also share key
-    and time), repeated copies are adjacent in that order and only the first
-    is kept, without a separate shuffle to deduplicate. Copies of one value all
-    meet in one window partition, so this suits few copies per value;
-    deduplicate beforehand (map-side combined) when one value may repeat
-    very often.
+def successions(rows: DataFrame, key: str, ts: str, tiebreak: str, value: str, gap_seconds: int) -> DataFrame:
+    """(before, after): `value` of each row and of the next one of its key, unless more than `gap_seconds` lie between.
 
-    With `max_bucket_rows`, a bucket holding more rows of one key is cut into
-    up to `splits` sub-buckets at approximate time quantiles of its rows; the
-    cut points are checkpointed, so every use of the plan sees the same ones.
-    This costs one more pass over the input to count bucket sizes, so it is
-    meant for inputs where one key may burst within a single bucket.
+    Rows of a key follow each other by `ts`, then `tiebreak`. Rows of one moment are
+    linked first. Only the first and last row of each moment take part in linking the
+    moments of a slot, and only those of each slot in linking the slots of the key, so
+    the largest group is what one key does at one moment. Rows without a key or time are left out.
     """
-    if unique is not None and unique not in tiebreak:
-        raise ValueError("the unique column must be one of the tiebreak columns")
-    carry = list(carry)
-    if unique is not None and unique not in carry:
-        carry.append(unique)
-    order = [F.col(ts), *[F.col(t) for t in tiebreak]]
-    rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    rows = rows.withColumn("_sec", ntz_seconds_between(ntz(_EPOCH), F.col(ts)))
-    rows = rows.withColumn("_tb", F.floor(F.col("_sec") / bucket_seconds))
-    if max_bucket_rows is None:
-        rows = rows.withColumn("_bucket", F.col("_tb")).drop("_sec", "_tb")
-    else:
-        rows = _split_hot_buckets(rows, key, max_bucket_rows, splits)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
-    rows = rows.withColumn("_prev_ts", F.lag(ts).over(in_bucket))
-    for c in carry:
-        rows = rows.withColumn(f"_prev_{c}", F.lag(c).over(in_bucket))
-    inner_new = F.col("_prev_ts").isNotNull() & _later_than(F.col(ts), F.col("_prev_ts"), gap_seconds)
-    rows = rows.withColumn("_inner_new", inner_new).withColumn(
-        "_inner_start",
-        F.last(F.when(F.col("_inner_new"), F.col(ts)), ignorenulls=True).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-
-    last_row = F.struct(*[F.col(ts).alias("ts"), *[F.col(c).alias(c) for c in carry]])
-    summary = rows.groupBy(key, "_bucket").agg(
-        F.min(ts).alias("_first_ts"),
-        F.max_by(last_row, F.struct(*order)).alias("_last"),
-        F.max(F.when(F.col("_inner_new"), F.col(ts))).alias("_last_inner_start"),
-    )
-    per_key = Window.partitionBy(key).orderBy("_bucket")
-    summary = summary.withColumn("_pb_last", F.lag("_last").over(per_key))
-    first_new = F.col("_pb_last").isNull() | _later_than(F.col("_first_ts"), F.col("_pb_last.ts"), gap_seconds)
-    summary = summary.withColumn("_first_new", first_new)
-    latest_start = F.coalesce(F.col("_last_inner_start"), F.when(F.col("_first_new"), F.col("_first_ts")))
-    summary = summary.withColumn(
-        "_carried_start",
-        F.last(latest_start, ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    stitch = summary.select(
-        key, "_bucket", "_first_new", "_first_ts", "_carried_start",
-        *[F.col(f"_pb_last.{c}").alias(f"_pb_{c}") for c in carry],
-    )
-
-    joined = rows.join(stitch, [key, "_bucket"])
-    first_in_bucket = F.col("_prev_ts").isNull()
-    session_first = F.when(first_in_bucket, F.col("_first_new")).otherwise(F.col("_inner_new"))
-    start = F.coalesce(
-        F.col("_inner_start"), F.when(F.col("_first_new"), F.col("_first_ts")), F.col("_carried_start")
+    rows = rows.dropna(subset=[key, ts]).select(
+        key, ts, tiebreak, value, time_slot(ts, gap_seconds).alias("slot"), F.lit(True).alias("opens"), F.lit(True).alias("closes")
     )
-    out = joined.withColumn("session_first", session_first).withColumn("session_start", start)
-    for c in carry:
-        prev = F.when(first_in_bucket, F.col(f"_pb_{c}")).otherwise(F.col(f"_prev_{c}"))
-        out = out.withColumn(f"prev_{c}", F.when(~F.col("session_first"), prev))
-    if unique is not None:
-        out = out.filter(~F.col(f"prev_{unique}").eqNullSafe(F.col(unique)) | F.col(f"prev_{unique}").isNull())
-    return out.select(*df.columns, "session_start", "session_first", *[f"prev_{c}" for c in carry])
+    found = []
+    for group in ([key, "slot", ts], [key, "slot"], [key]):
+        in_order = Window.partitionBy(*group).orderBy(ts, tiebreak)
+        previous = F.lag(F.struct(F.col(ts).alias("ts"), F.col(value).alias("value"), "closes")).over(in_order)
+        rows = rows.select("*", previous.alias("previous"), F.lead(ts).over(in_order).isNull().alias("final"))
+        linked = F.col("previous.closes") & F.col("opens") & _within(gap_seconds, F.col("previous.ts"), F.col(ts))
+        found.append(rows.filter(linked).select(F.col("previous.value").alias("before"), F.col(value).alias("after")))
+        edges = rows.filter(F.col("previous").isNull() | F.col("final"))
+        rows = edges.select(key, ts, tiebreak, value, "slot", F.col("previous").isNull().alias("opens"), F.col("final").alias("closes"))
+    return found[0].union(found[1]).union(found[2])

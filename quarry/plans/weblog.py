@@ -13,15 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import ntz_seconds_between, with_columns_once
 from quarry.functions.weblog import raw_target, request_url, url_host, url_path, with_parsed_log_line
 from quarry.operators.aggregate import merge_counts
 from quarry.operators.graph import pagerank
 from quarry.operators.rank import top_k, top_k_per_group
-from quarry.operators.sessions import sessionize
+from quarry.operators.sessions import session_starts, successions, time_slot
 from quarry.sources.readers import read_table
+from quarry.workspace import cut_lineage
 
 PARSED_COLUMNS = [
     "log_id", "server", "received_at", "client", "remote_user", "ts", "method", "target", "path",
@@ -63,13 +65,12 @@ def dedupe_access_log(logs: DataFrame) -> DataFrame:
     return logs.dropDuplicates(["log_id"]).select("log_id", "server", "received_at", "value")
 
 
-def distinct_requests(logs: DataFrame) -> DataFrame:
-    """Parsed requests, one per `log_id`.
+def distinct_requests(logs: DataFrame, *columns: str) -> DataFrame:
+    """These columns of the parsed requests and their `log_id`, one row per `log_id`.
 
-    Lines are parsed before the deduplication so that only the columns a job
-    uses are shuffled: Spark prunes the unused parsed fields.
+    Copies of a line are equal, so dropping equal rows is enough; it needs no sort.
     """
-    return parse_access_log(logs).dropDuplicates(["log_id"])
+    return parse_access_log(logs).select("log_id", *columns).distinct()
 
 
 def run_parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def url_counts(logs: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     url = request_url("value")
     if keep_unmatched:
         url = F.coalesce(url, F.lit(""))
-    u = logs.select(url.alias("url")).filter(F.col("url").isNotNull())
+    u = with_columns_once(logs.select("value"), {"url": url}).filter(F.col("url").isNotNull())
     return u.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -127,7 +128,7 @@ def top_urls_per_server(logs: DataFrame, k: int = 10) -> DataFrame:
     stripped), per host; ties by url. The per-host limit runs before the
     shuffle, so a busy host ships at most k rows per task.
     """
-    u = logs.select("server", request_url("value").alias("url")).filter(F.col("url").isNotNull())
+    u = with_columns_once(logs.select("server", "value"), {"url": request_url("value")}).filter(F.col("url").isNotNull())
     counts = u.groupBy("server", "url").agg(F.count(F.lit(1)).alias("n"))
     best = top_k_per_group(counts, ["server"], [F.col("n").desc(), F.col("url").asc()], k)
     return best.select("server", "rank", "url", "n")
@@ -162,19 +163,19 @@ def _error():
 
 def status_counts_per_day(logs: DataFrame) -> DataFrame:
     """Requests per UTC day and status."""
-    r = distinct_requests(logs).select(F.to_date("ts").alias("day"), "status")
+    r = distinct_requests(logs, "ts", "status").select(F.to_date("ts").alias("day"), "status")
     return r.groupBy("day", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def requests_per_hour_of_day(logs: DataFrame) -> DataFrame:
     """Requests and errors (status >= 400) per UTC hour of day over all dates."""
-    r = distinct_requests(logs).select(F.hour("ts").cast("int").alias("hour"), "status")
+    r = distinct_requests(logs, "ts", "status").select(F.hour("ts").cast("int").alias("hour"), "status")
     return r.groupBy("hour").agg(F.count(F.lit(1)).alias("n"), F.sum(_error()).cast("bigint").alias("errors"))
 
 
 def bytes_per_path(logs: DataFrame) -> DataFrame:
     """Requests and bytes served per URL path; `-` bytes add nothing."""
-    r = distinct_requests(logs).select("path", "bytes").filter(F.col("path").isNotNull())
+    r = distinct_requests(logs, "path", "bytes").filter(F.col("path").isNotNull())
     return r.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes")
     )
@@ -182,7 +183,7 @@ def bytes_per_path(logs: DataFrame) -> DataFrame:
 
 def error_rate_by_path(logs: DataFrame) -> DataFrame:
     """Requests, failed requests (status >= 400) and their share per URL path."""
-    r = distinct_requests(logs).select("path", "status").filter(F.col("path").isNotNull())
+    r = distinct_requests(logs, "path", "status").filter(F.col("path").isNotNull())
     agg = r.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.sum(_error()).cast("bigint").alias("errors"))
     return agg.withColumn("error_rate", F.col("errors") / F.col("n"))
 
@@ -193,7 +194,7 @@ def top_clients(logs: DataFrame, k: int = 20) -> DataFrame:
     Requests are first combined per (client, path), so the distinct-path count
     needs no set per client.
     """
-    r = distinct_requests(logs).select("client", "path", "status")
+    r = distinct_requests(logs, "client", "path", "status")
     per_path = r.groupBy("client", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(_error()).alias("errors"))
     per_client = per_path.groupBy("client").agg(
         F.sum("n").cast("bigint").alias("n"),
@@ -205,7 +206,7 @@ def top_clients(logs: DataFrame, k: int = 20) -> DataFrame:
 
 def daily_unique_clients(logs: DataFrame) -> DataFrame:
     """Exact distinct clients and requests per UTC day."""
-    r = distinct_requests(logs).select(F.to_date("ts").alias("day"), "client")
+    r = distinct_requests(logs, "ts", "client").select(F.to_date("ts").alias("day"), "client")
     per_client = r.groupBy("day", "client").agg(F.count(F.lit(1)).alias("n"))
     return per_client.groupBy("day").agg(F.count(F.lit(1)).alias("clients"), F.sum("n").cast("bigint").alias("n"))
 
@@ -229,7 +230,7 @@ def response_size_quantiles(logs: DataFrame, accuracy: int = 10000) -> DataFrame
     percentile_approx keeps a bounded summary per group (rank error about
     1/accuracy of the group size) and merges partial summaries across tasks.
     """
-    r = distinct_requests(logs).select("status", "bytes").filter(F.col("bytes").isNotNull())
+    r = distinct_requests(logs, "status", "bytes").filter(F.col("bytes").isNotNull())
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     agg = r.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select(
@@ -242,7 +243,7 @@ def response_size_quantiles(logs: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def referrer_host_counts(logs: DataFrame) -> DataFrame:
     """Requests and distinct clients per referring host."""
-    r = distinct_requests(logs).select(url_host("referrer").alias("host"), "client").filter(F.col("host").isNotNull())
+    r = distinct_requests(logs, "referrer", "client").select(url_host("referrer").alias("host"), "client").filter(F.col("host").isNotNull())
     per_client = r.groupBy("host", "client").agg(F.count(F.lit(1)).alias("n"))
     return per_client.groupBy("host").agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("clients"))
 
@@ -288,28 +289,66 @@ def run_referrer_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sessions and the link graph ---------------------------------------------------------
 
 
+def _sessions(requests: DataFrame, gap_seconds: int, **highest: Column) -> DataFrame:
+    """One row per client session, also with the highest value of each given column.
+
+    Requests are first combined per client, slot and path. That table is written once,
+    because it is read twice: to find where sessions start, and to add them up.
+    """
+    slot = time_slot("ts", gap_seconds).alias("slot")
+    spans = requests.groupBy("client", slot, "path").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"), *(F.max(c).alias(name) for name, c in highest.items())
+    )
+    spans = cut_lineage(spans)
+    found = spans.join(session_starts(spans, "client", gap_seconds), ["client", "slot"])
+    for keys in (["client", "session_start", "path"], ["client", "session_start"]):
+        paths = [] if "path" in keys else [F.count("path").alias("paths")]
+        found = found.groupBy(*keys).agg(F.max("last").alias("last"), F.sum("n").alias("n"), *paths, *(F.max(name).alias(name) for name in highest))
+    return found.select("client", "session_start", F.col("last").alias("session_end"), F.col("n").alias("requests"), "paths", *highest)
+
+
 def client_sessions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per client session: start, end, requests and distinct paths.
 
     A session ends when a client is idle for more than `gap_seconds`.
-    Copies are dropped first by log_id, with map-side combining, so even a
-    line re-sent very many times reaches the sessionizer once.
     """
-    r = distinct_requests(logs).select("client", "ts", "path", "log_id")
-    s = sessionize(r, "client", "ts", gap_seconds, tiebreak=["log_id"])
-    return s.groupBy("client", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.countDistinct("path").alias("paths"),
-    )
+    return _sessions(distinct_requests(logs, "client", "ts", "path"), gap_seconds)
+
+
+def session_length_histogram(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """(client_type, measure, value, sessions): how many sessions last so many whole minutes, and have so many requests.
+
+    A session is a robot's if any of its user agents says so, and of unknown type if
+    none of its requests names an agent.
+    """
+    kind = F.when(F.lower("agent").rlike("bot|crawler|spider"), 2).when(F.col("agent").isNotNull(), 1).otherwise(0)
+    sessions = _sessions(distinct_requests(logs, "client", "ts", "path", "agent"), gap_seconds, kind=kind)
+    minutes = F.floor(ntz_seconds_between("session_start", "session_end") / 60).cast("bigint")
+    measures = F.create_map(F.lit("minutes"), minutes, F.lit("requests"), F.col("requests"))
+    client_type = F.get(F.array(F.lit("unknown"), F.lit("other"), F.lit("robot")), F.col("kind")).alias("client_type")
+    return sessions.select(client_type, F.explode(measures).alias("measure", "value")).groupBy("client_type", "measure", "value").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def path_transitions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """(from_path, to_path, n): consecutive requests of a session, in time order."""
-    r = distinct_requests(logs).select("client", "ts", "path", "log_id").filter(F.col("path").isNotNull())
-    s = sessionize(r, "client", "ts", gap_seconds, tiebreak=["log_id"], carry=["path"])
-    moves = s.filter(~F.col("session_first")).select(F.col("prev_path").alias("from_path"), F.col("path").alias("to_path"))
-    return moves.groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("n"))
+    requests = cut_lineage(distinct_requests(logs, "client", "ts", "path").filter(F.col("path").isNotNull()))
+    moves = successions(requests, "client", "ts", "log_id", "path", gap_seconds)
+    return moves.groupBy(F.col("before").alias("from_path"), F.col("after").alias("to_path")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def broken_links(logs: DataFrame, site_host: str = SITE_HOST) -> DataFrame:
+    """(from_path, to_path, hits, clients, last_seen): links between pages of the site whose target is missing.
+
+    A hit is a request answered with 404 or 410 that a page of `site_host` referred to.
+    """
+    hits = distinct_requests(logs, "client", "ts", "path", "status", "referrer")
+    hits = hits.filter(F.col("status").isin(404, 410) & F.col("path").isNotNull() & (url_host("referrer") == site_host))
+    page = F.regexp_extract("referrer", r"://[^/?#:]*(?::[^/?#]*)?([^?#]*)", 1)
+    links = hits.groupBy(F.when(page == "", "/").otherwise(page).alias("from_path"), F.col("path").alias("to_path"), "client")
+    per_client = links.agg(F.count(F.lit(1)).alias("hits"), F.max("ts").alias("last_seen"))
+    return per_client.groupBy("from_path", "to_path").agg(
+        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("clients"), F.max("last_seen").alias("last_seen")
+    )
 
 
 def site_link_rank(logs: DataFrame, site_host: str = SITE_HOST, damping: float = 0.85) -> DataFrame:
@@ -318,7 +357,7 @@ def site_link_rank(logs: DataFrame, site_host: str = SITE_HOST, damping: float =
     An edge runs from the referring page's path to the requested path when
     the referrer is on `site_host`; its weight is the number of requests.
     """
-    r = distinct_requests(logs).select("referrer", "path").filter(F.col("path").isNotNull())
+    r = distinct_requests(logs, "referrer", "path").filter(F.col("path").isNotNull())
     links = r.filter(url_host("referrer") == site_host).select(url_path("referrer").alias("src"), F.col("path").alias("dst"))
     edges = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
     ranks = pagerank(edges, damping=damping)
@@ -329,6 +368,14 @@ def run_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_sessions(_logs(spark, data_dir))
 
 
+def run_session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_length_histogram(_logs(spark, data_dir))
+
+
+def run_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return broken_links(_logs(spark, data_dir))
+
+
 def run_path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return path_transitions(_logs(spark, data_dir))
 
@@ -455,3 +502,21 @@ SELECT server, rank::INTEGER AS rank, url, n FROM (
     FROM access_log WHERE regexp_matches(value, '"[A-Z]+ [^?\s]*(?:\?[^ ]*)? [A-Z]+/[0-9.]+"') GROUP BY 1, 2))
 WHERE rank <= 10
 """
+
+BROKEN_LINKS_SQL = rf"""
+SELECT coalesce(nullif(regexp_extract(referrer, '://[^/?#:]*(:[^/?#]*)?([^?#]*)', 2), ''), '/') AS from_path, path AS to_path,
+       count(*)::BIGINT AS hits, count(DISTINCT client)::BIGINT AS clients, max(ts) AS last_seen
+FROM {_SQL_REQUESTS}
+WHERE status IN (404, 410) AND path IS NOT NULL AND regexp_matches(referrer, '^[^:]*(:[^:]+)*?://(?i:www\.shop\.example)([/?#:]|$)')
+GROUP BY 1, 2
+"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN bool_or(coalesce(regexp_matches(agent, '(?i)bot|crawler|spider'), false)) THEN 'robot'
+              WHEN count(agent) = 0 THEN 'unknown' ELSE 'other' END AS client_type,
+         (epoch(max(ts) - min(ts))::BIGINT // 60)::BIGINT AS minutes, count(*)::BIGINT AS requests
+  FROM ({_SQL_SESSIONS.format(src=_SQL_REQUESTS)}) GROUP BY client, sid)
+SELECT client_type, 'minutes' AS measure, minutes AS value, count(*)::BIGINT AS sessions FROM s GROUP BY ALL
+UNION ALL SELECT client_type, 'requests', requests, count(*)::BIGINT FROM s GROUP BY ALL
+"""

@@ -49,7 +49,7 @@ def test_approx_words(spark, sf001):
 
 def test_quantiles_have_allowed_ranks(spark, sf001):
     logs = spark.read.parquet(f"{sf001}/access_log.parquet")
-    req = weblog.distinct_requests(logs).filter("bytes is not null").select("status", "bytes").collect()
+    req = weblog.distinct_requests(logs, "status", "bytes").filter("bytes is not null").select("status", "bytes").collect()
     groups = collections.defaultdict(list)
     for r in req:
         groups[r.status].append(r.bytes)
@@ -110,7 +110,7 @@ def test_site_link_rank_is_the_fixed_point(spark, sf001):
     ranks = dict(weblog.site_link_rank(logs).collect())
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
     edges = collections.Counter()
-    for r in weblog.distinct_requests(logs).filter("path is not null").select("referrer", "path").collect():
+    for r in weblog.distinct_requests(logs, "referrer", "path").filter("path is not null").select("referrer", "path").collect():
         m = regex.match(r"^[^:]*://([^/?#:]*)([^?]*)", r.referrer or "")
         if r.referrer and "://" in r.referrer and m and m.group(1).lower() == weblog.SITE_HOST:
             edges[(m.group(2) or "/", r.path)] += 1

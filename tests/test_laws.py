@@ -1,9 +1,9 @@
 """Laws the jobs must obey on the odd-rows tables (nulls, repeats, repeated keys)."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.operators.sessions import sessionize
 from quarry.plans import prices, ratings, taxi, text, weblog
 
 
@@ -35,13 +35,14 @@ def test_request_counts_conserve_rows(t):
     assert hours.count() <= 24 and hours.agg(F.sum("n")).first()[0] == parsed_ids
     sessions = weblog.client_sessions(logs)
     assert sessions.agg(F.sum("requests")).first()[0] == parsed_ids
-    with_path = weblog.distinct_requests(logs).filter("path is not null")
+    with_path = weblog.distinct_requests(logs, "client", "ts", "path").filter("path is not null")
     assert weblog.bytes_per_path(logs).agg(F.sum("n")).first()[0] == with_path.count()
     assert weblog.error_rate_by_path(logs).filter("error_rate < 0 or error_rate > 1").count() == 0
     trans = weblog.path_transitions(logs).agg(F.sum("n")).first()[0]
-    s = sessionize(with_path.select("client", "ts", "log_id"), "client", "ts", 1800, tiebreak=["log_id"])
-    per_session = s.groupBy("client", "session_start").agg((F.count(F.lit(1)) - 1).alias("k"))
-    assert trans == per_session.agg(F.sum("k")).first()[0]
+    before = F.lag("ts").over(Window.partitionBy("client").orderBy("ts"))
+    assert trans == with_path.withColumn("idle", F.col("ts") - before).filter("idle <= interval 30 minutes").count()
+    histogram = {r.measure: r.n for r in weblog.session_length_histogram(logs).groupBy("measure").agg(F.sum("sessions").alias("n")).collect()}
+    assert histogram == dict.fromkeys(["minutes", "requests"], sessions.count())
     clients = weblog.daily_unique_clients(logs)
     assert clients.filter("clients > n").count() == 0
     targets = weblog.request_target_counts(logs).agg(F.sum("n")).first()[0]

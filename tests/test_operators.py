@@ -6,64 +6,58 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import pagerank
-from quarry.operators.sessions import sessionize
+from quarry.operators.sessions import session_starts, successions, time_slot
 
 
 def _brute_sessions(rows, gap):
+    """For each row id: the start of its session and the row before it there."""
     out = {}
     by_key = {}
     for k, ts, i in rows:
         by_key.setdefault(k, []).append((ts, i))
-    for k, items in by_key.items():
-        items.sort()
+    for items in by_key.values():
         start, prev = None, None
-        for ts, i in items:
-            if prev is None or (ts - prev[0]).total_seconds() > gap:
-                start = ts
-                out[i] = (start, None)
-            else:
-                out[i] = (start, prev[1])
+        for ts, i in sorted(items):
+            new = prev is None or (ts - prev[0]).total_seconds() > gap
+            start = ts if new else start
+            out[i] = (start, None if new else prev[1])
             prev = (ts, i)
     return out
 
 
-def test_sessionize_matches_brute_force(spark):
+def _check_sessions(spark, rows, gap):
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i bigint").repartition(5)
+    want = _brute_sessions(rows, gap)
+    slotted = df.withColumn("slot", time_slot("ts", gap))
+    starts = session_starts(slotted.select("k", "slot", F.col("ts").alias("first"), F.col("ts").alias("last")), "k", gap)
+    got = slotted.join(starts, ["k", "slot"]).collect()
+    assert {r.i: r.session_start for r in got} == {i: start for i, (start, _) in want.items()} and len(got) == len(rows)
+    moves = successions(df, "k", "ts", "i", "i", gap).collect()
+    assert sorted((r.after, r.before) for r in moves) == sorted((i, before) for i, (_, before) in want.items() if before is not None)
+
+
+def test_sessions_match_brute_force(spark):
     rnd = random.Random(5)
-    base = dt.datetime(2026, 3, 1)
+    base = dt.datetime(1969, 12, 31, 22)
     rows = []
     for i in range(1500):
         key = "hot" if rnd.random() < 0.4 else f"k{rnd.randrange(30)}"
         step = rnd.choice([0, 30, 60, 299, 300, 301, 900, 3600])
         rows.append((key, base + dt.timedelta(seconds=rnd.randrange(0, 6 * 3600) + step), i))
-    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i bigint")
-    got = sessionize(df, "k", "ts", 300, tiebreak=["i"], carry=["i"], bucket_seconds=600).collect()
-    want = _brute_sessions(rows, 300)
-    assert len(got) == len(rows)
-    for r in got:
-        assert (r.session_start, r.prev_i) == want[r.i], r
-        assert r.session_first == (r.prev_i is None)
+    _check_sessions(spark, rows, 300)
 
 
-def test_sessionize_splits_hot_buckets(spark):
+def test_sessions_of_a_key_that_crowds_one_minute(spark):
     rnd = random.Random(13)
     base = dt.datetime(2026, 3, 1)
-    # made-up burst: one hot key with most rows inside a few minutes
-    rows = [("hot", base + dt.timedelta(seconds=rnd.randrange(0, 600)), i) for i in range(1500)]
+    rows = [("hot", base + dt.timedelta(seconds=rnd.randrange(0, 60), microseconds=rnd.choice([0, 1])), i) for i in range(1500)]
     rows += [(f"k{rnd.randrange(10)}", base + dt.timedelta(seconds=rnd.randrange(0, 7200)), 1500 + i) for i in range(400)]
-    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i bigint").repartition(5)
-    got = sessionize(df, "k", "ts", 20, tiebreak=["i"], carry=["i"], max_bucket_rows=100, splits=16).collect()
-    want = _brute_sessions(rows, 20)
-    assert len(got) == len(rows)
-    for r in got:
-        assert (r.session_start, r.prev_i) == want[r.i], r
+    _check_sessions(spark, rows, 20)
 
 
 def test_exact_gap_continues_session(spark):
     t0 = dt.datetime(2026, 3, 1, 10, 0)
-    rows = [("a", t0, 1), ("a", t0 + dt.timedelta(minutes=30), 2), ("a", t0 + dt.timedelta(minutes=60, seconds=1), 3)]
-    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, i bigint")
-    starts = {r.i: r.session_start for r in sessionize(df, "k", "ts", 1800, tiebreak=["i"]).collect()}
-    assert starts[1] == starts[2] == t0 and starts[3] == rows[2][1]
+    _check_sessions(spark, [("a", t0, 1), ("a", t0 + dt.timedelta(minutes=30), 2), ("a", t0 + dt.timedelta(minutes=60, seconds=1), 3)], 1800)
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -102,18 +96,3 @@ def test_row_operators(spark):
         assert "malformed" in str(err)
     assert [r.match for r in extract_matches(df, "line", r"^h,(\w)").collect()] == ["x", "y"]
     assert explode_tokens(df.select("line"), "line").count() == 7
-
-
-def test_sessionize_drops_adjacent_copies(spark):
-    rnd = random.Random(9)
-    base = dt.datetime(2026, 3, 1)
-    rows = []
-    for i in range(800):
-        rows.append((f"k{rnd.randrange(5)}", base + dt.timedelta(seconds=rnd.randrange(0, 4 * 3600)), i))
-    copies = rows + [r for r in rows if r[2] % 7 == 0] + [r for r in rows if r[2] % 11 == 0]
-    df = spark.createDataFrame(copies, "k string, ts timestamp_ntz, i bigint")
-    got = sessionize(df, "k", "ts", 300, tiebreak=["i"], carry=["i"], bucket_seconds=900, unique="i").collect()
-    want = _brute_sessions(rows, 300)
-    assert sorted(r.i for r in got) == sorted(want)
-    for r in got:
-        assert (r.session_start, r.prev_i) == want[r.i]

@@ -71,3 +71,13 @@ def test_valid_rows_are_filtered_by_the_scan(spark, sf0001):
     for job in (ratings.run_validate_ratings, taxi.run_validate_taxi_trips):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "PushedFilters: [" in plan and "PushedFilters: []" not in plan
+
+
+def test_sessions_parse_the_log_before_they_branch(spark, tables):
+    for df in [weblog.client_sessions(tables["access_log"]), weblog.path_transitions(tables["access_log"])]:
+        assert "regexp_replace" not in plan(df) and "FileScan" not in plan(df)
+
+
+def test_requests_are_deduplicated_without_sorting(tables):
+    for df in [weblog.status_counts_per_day(tables["access_log"]), weblog.bytes_per_path(tables["access_log"])]:
+        assert "SortAggregate" not in plan(df)
