@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans import meteorites, prices, ratings, taxi, text, weblog
+from quarry.plans import generic, meteorites, prices, ratings, taxi, text, traffic, weblog
 from quarry.sources import readers, sinks
 
 
@@ -47,6 +47,29 @@ def inverted_index(spark, a, mode):
     sinks.write_table(out.repartition("word"), a.output, mode)
 
 
+def index_text_folder(spark, a, mode):
+    """Index a folder of text files by word; each hit leads to a row of the lines table."""
+    text.index_text_folder(spark, a.input, a.lines, a.output, mode)
+
+
+def csv_group_mean(spark, a, mode):
+    """Mean of one column per value of another, over headed files of any layout."""
+    means = generic.csv_group_mean(spark, a.input, a.key, a.value, a.sep)
+    sinks.write_ranked(means, a.output, [F.col("group_key").asc()], mode, sep="\t")
+
+
+def load_rating_files(spark, a, mode):
+    """Load rating files, whose columns may stand in any order, into a typed table."""
+    rows, rejected = ratings.load_rating_files(spark, a.input)
+    sinks.write_table(rows, a.output, mode)
+    sinks.write_table(rejected, a.rejects, mode)
+
+
+def apply_log_delivery(spark, a, mode):
+    """Add a delivery of collected log lines to the daily traffic report in a folder."""
+    traffic.apply_delivery(spark.read.parquet(a.input), a.delivery, a.report)
+
+
 def request_target_counts(spark, a, mode):
     sinks.write_partials(weblog.request_target_counts(_lines(spark, a.input)), a.output, mode)
 
@@ -215,6 +238,10 @@ JOBS = {
     "grep_token": (grep_token, ["word", "input", "output"]),
     "word_count": (word_count, ["input", "output"]),
     "inverted_index": (inverted_index, ["input", "output"]),
+    "index_text_folder": (index_text_folder, ["input", "lines", "output"]),
+    "csv_group_mean": (csv_group_mean, ["input", "output"]),
+    "load_rating_files": (load_rating_files, ["input", "output", "rejects"]),
+    "apply_log_delivery": (apply_log_delivery, ["input", "delivery", "report"]),
     "request_target_counts": (request_target_counts, ["input", "output"]),
     "top_request_targets": (top_request_targets, ["input", "work", "output"]),
     "top_urls": (top_urls, ["input", "output"]),
@@ -255,6 +282,10 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("-k", type=int, default=100 if name == "top_urls" else 20)
         if name == "top_urls":
             s.add_argument("--keep-unmatched", action="store_true", help="count lines without a request under ''")
+        if name == "csv_group_mean":
+            s.add_argument("--key", default="passenger_count", help="column whose values make the groups")
+            s.add_argument("--value", default="total_amount", help="column to average")
+            s.add_argument("--sep", default=",", help="field separator")
         if name == "yearly_mean_close":
             s.add_argument("--fail-on-malformed", action="store_true")
         if name.startswith("stream_"):

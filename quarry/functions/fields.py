@@ -12,6 +12,8 @@ from quarry.functions.text import escape_literal
 
 # A plain decimal: optional sign, digits with an optional dot part, no exponent.
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+# A decimal that may have an exponent, as programs write very large and very small numbers.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A plain integer: optional sign and digits.
 PLAIN_INTEGER = r"^[+-]?\d+\z"
 # A date written YYYY-MM-DD.
@@ -46,11 +48,11 @@ def split_quoted(col: ColumnOrName, sep: str = ";") -> Column:
     return F.transform(parts, unquote)
 
 
-def parse_decimal(col: ColumnOrName) -> Column:
-    """A plain dot decimal as a finite double; NULL for anything else."""
+def parse_decimal(col: ColumnOrName, pattern: str = PLAIN_DECIMAL) -> Column:
+    """A plain dot decimal, or other number of the given pattern, as a finite double; NULL for anything else."""
     c = to_col(col)
     value = c.try_cast("double")
-    ok = c.rlike(PLAIN_DECIMAL) & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    ok = c.rlike(pattern) & ~F.isnan(value) & (F.abs(value) < float("inf"))
     return F.when(ok, value)
 
 

@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import ntz_micros
-
-
-def time_slot(ts: str, seconds: int) -> Column:
-    """Start of the slot of so many seconds that holds a TIMESTAMP_NTZ, in microseconds since 1970."""
-    return ntz_micros(ts) - F.pmod(ntz_micros(ts), F.lit(seconds * 1_000_000))
+from quarry.functions.columns import time_slot
 
 
 def _within(gap_seconds: int, earlier: Column, later: Column) -> Column:

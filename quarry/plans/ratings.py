@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quarry.functions.columns import ColumnOrName, to_col
-from quarry.functions.fields import band, utc_date_of_epoch
+from quarry.functions.columns import ColumnOrName, to_col, with_columns_once
+from quarry.functions.fields import NUMBER, band, parse_decimal, parse_long, utc_date_of_epoch
 from quarry.functions.text import collapse_white_space, strip_white_space
 from quarry.operators.aggregate import mean_by, merge_means
 from quarry.operators.rank import top_k, top_k_per_group
-from quarry.sources.readers import read_table
+from quarry.sources.readers import read_table, read_titled_fields
 
 # Rating band edges and labels: right-closed bins over the 0..5 scale.
 BAND_EDGES = [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
@@ -199,6 +199,25 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     )
 
 
+def load_rating_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected) of rating files with the columns userId, movieId, rating and timestamp in any order.
+
+    Repeated rows are kept. An empty rating is NULL, and values off the scale stay. A line
+    without a whole-number id or time, or with a rating that is no finite number, is
+    rejected with its file and a reason.
+    """
+    fields = read_titled_fields(spark, path, ["userId", "movieId", "rating", "timestamp"])
+    typed = {"user_id": parse_long("userId"), "movie_id": parse_long("movieId"), "number": parse_decimal("rating", NUMBER), "rated_at": parse_long("timestamp")}
+    wrong = F.coalesce("rating", F.lit("")) != ""
+    rows = with_columns_once(fields, typed).withColumn(
+        "reason",
+        F.when(F.col("user_id").isNull(), "bad_user").when(F.col("movie_id").isNull(), "bad_movie")
+        .when(F.col("rated_at").isNull(), "bad_time").when(F.col("number").isNull() & wrong, "bad_rating"),
+    )
+    valid = rows.filter("reason is null").select("user_id", "movie_id", F.col("number").alias("rating"), "rated_at")
+    return valid, rows.filter("reason is not null").select("file_name", "value", "reason")
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Current valid rating per (user, movie): largest rated_at, then largest rating."""
     v = valid_ratings(ratings)

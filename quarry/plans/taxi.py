@@ -9,10 +9,10 @@ The `run_*` functions take a folder holding `taxi_trips.parquet`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import ntz, ntz_seconds_between
+from quarry.functions.columns import ntz, ntz_seconds_between, time_slot
 from quarry.functions.fields import hour_of
 from quarry.operators.aggregate import sum_by
 from quarry.operators.rank import sort_by_measure, top_k
@@ -122,6 +122,33 @@ def trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFram
     return agg.select("pu_location_id", "n", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
 
 
+def peak_trips_under_way(trips: DataFrame, start: str = MONTH_START, end: str = MONTH_END) -> DataFrame:
+    """(hour_start, peak, peak_at): the most trips under way at one moment of each hour, and when that was first so.
+
+    Refunds don't count and equal rows are one trip. Every pickup adds one and every
+    dropoff takes one away; the changes are summed per moment, then over the moments of
+    each hour, on top of the balance of all earlier hours.
+    """
+    ridden = trips.filter(is_valid_trip(start, end) & (F.col(DROPOFF) > F.col(PICKUP)) & ~F.coalesce(F.col("total_amount") < 0, F.lit(False))).distinct()
+    steps = [F.struct(F.col(c).alias("at"), F.lit(n).alias("change")) for c, n in ((PICKUP, 1), (DROPOFF, -1))]
+    changes = ridden.select(F.inline(F.array(*steps)))
+    # The first moment of every hour, so that hours without a change have a row too.
+    hours = trips.sparkSession.range(1).select(F.explode(F.sequence(ntz(start), ntz(end), F.expr("interval 1 hour"))).alias("at"), F.lit(0))
+    moments = changes.union(hours).filter(F.col("at") < ntz(end)).groupBy("at").agg(F.sum("change").alias("change"))
+    moments = moments.withColumn("hour", time_slot("at", 3600))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    balance = moments.groupBy("hour").agg(F.sum("change").alias("net")).select("hour", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    so_far = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    levels = moments.withColumn("so_far", so_far).join(balance, "hour").withColumn("level", F.col("so_far") + F.col("before"))
+    return levels.groupBy("hour").agg(
+        F.min("at").alias("hour_start"), F.max("level").alias("peak"), F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at")
+    ).drop("hour")
+
+
+def run_peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_trips_under_way(_trips(spark, data_dir))
+
+
 def busiest_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     """The k pickup-dropoff zone pairs with the most valid trips, with the mean total."""
     agg = valid_trips(trips).groupBy("pu_location_id", "do_location_id").agg(
@@ -295,3 +322,15 @@ SELECT r.tpep_pickup_datetime, r.tpep_dropoff_datetime, r.pu_location_id, r.do_l
                  AND o.trip_distance = r.trip_distance AND o.total_amount = -r.total_amount) AS matched
 FROM taxi_trips r WHERE r.total_amount < 0
 """
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT * FROM taxi_trips
+  WHERE tpep_pickup_datetime >= TIMESTAMP '{MONTH_START}' AND tpep_pickup_datetime < TIMESTAMP '{MONTH_END}'
+    AND tpep_dropoff_datetime > tpep_pickup_datetime AND NOT coalesce(total_amount < 0, false)),
+m AS (SELECT tpep_pickup_datetime AS moment FROM t UNION
+      SELECT unnest(generate_series(TIMESTAMP '{MONTH_START}', TIMESTAMP '{MONTH_END}' - INTERVAL 1 HOUR, INTERVAL 1 HOUR))),
+n AS (SELECT moment, count(tpep_pickup_datetime)::BIGINT AS level
+      FROM m LEFT JOIN t ON tpep_pickup_datetime <= moment AND moment < tpep_dropoff_datetime GROUP BY moment)
+SELECT date_trunc('hour', moment) AS hour_start, max(level) AS peak, arg_min(moment, (-level, moment)) AS peak_at FROM n GROUP BY 1
+"""

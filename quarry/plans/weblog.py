@@ -16,12 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import ntz_seconds_between, with_columns_once
+from quarry.functions.columns import ntz_seconds_between, time_slot, with_columns_once
 from quarry.functions.weblog import raw_target, request_url, url_host, url_path, with_parsed_log_line
 from quarry.operators.aggregate import merge_counts
 from quarry.operators.graph import pagerank
 from quarry.operators.rank import top_k, top_k_per_group
-from quarry.operators.sessions import session_starts, successions, time_slot
+from quarry.operators.sessions import session_starts, successions
 from quarry.sources.readers import read_table
 from quarry.workspace import cut_lineage
 
@@ -520,3 +520,9 @@ WITH s AS (
 SELECT client_type, 'minutes' AS measure, minutes AS value, count(*)::BIGINT AS sessions FROM s GROUP BY ALL
 UNION ALL SELECT client_type, 'requests', requests, count(*)::BIGINT FROM s GROUP BY ALL
 """
+
+DAILY_TRAFFIC_REPORT_SQL = f"""
+SELECT ts::DATE AS day, server, count(*)::BIGINT AS n, count(*) FILTER (WHERE status >= 400)::BIGINT AS errors,
+       count(DISTINCT client)::BIGINT AS clients, coalesce(sum(bytes), 0)::BIGINT AS total_bytes
+FROM {_SQL_REQUESTS} GROUP BY GROUPING SETS ((ts::DATE, server), (ts::DATE))
+"""

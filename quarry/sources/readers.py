@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.fields import parse_as, split_fields
+from quarry.functions.fields import parse_as, split_fields, split_quoted
 from quarry.operators.sequence import running_offsets
 
 # Schemas of the partial outputs one job writes for another to merge.
@@ -65,12 +65,12 @@ def _file_path() -> Column:
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(file_name, line_no, value) with 1-based line numbers per file.
 
-    Files are split across tasks as usual; lines are numbered inside each
+    Folders are read with all folders below them. Files are split across tasks as usual; lines are numbered inside each
     split (its rows arrive in file order) and each split's offset is the
     number of lines in the earlier splits of its file. Only `\n` ends a line,
     so a carriage return before it is kept, as a line reader returns it.
     """
-    raw = spark.read.text(path, lineSep="\n").select(
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         _file_path().alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -119,6 +119,31 @@ def read_csv(
     return raw.select(*(raw[f"`{titled[f.name]}`"].try_cast(f.dataType).alias(f.name) for f in fields))
 
 
+def read_titled_fields(spark: SparkSession, path: str | list[str], titles: list[str], sep: str = ",") -> DataFrame:
+    """(file_name, value, *titles) of headed files whose columns may stand in another order in each file.
+
+    Every field is text, found by its title in the header of its own file; a missing one
+    is NULL. A file without one of the titles raises an error that names both. Lines that
+    equal their file's header, and empty ones, are skipped. Fields may be quoted, but
+    hold no line breaks.
+    """
+    text = F.regexp_replace("value", r"\r\z", "").alias("value")
+    lines = spark.read.text(path, lineSep="\n").select(_file_path().alias("file_name"), text, F.col("_metadata.file_block_start").alias("start"))
+    first = lines.filter("start = 0").withColumn("nth", F.monotonically_increasing_id())
+    headers = first.groupBy("file_name").agg(F.min_by("value", "nth").alias("header"))
+    found = F.transform(split_quoted("header", sep), F.trim)
+
+    def place(title: str) -> Column:
+        at = F.array_position(found, title)
+        missing = F.raise_error(F.concat(F.lit(f"no column {title} in "), F.col("file_name")))
+        return F.when(at > 0, at - 1).otherwise(missing.cast("bigint")).cast("int")
+
+    headers = headers.select("file_name", "header", F.array(*map(place, titles)).alias("places"))
+    rows = lines.join(headers, "file_name").filter((F.col("value") != F.col("header")) & (F.col("value") != ""))
+    rows = rows.select("file_name", "value", "places", split_quoted("value", sep).alias("fields"))
+    return rows.select("file_name", "value", *(F.get("fields", F.get("places", i)).alias(title) for i, title in enumerate(titles)))
+
+
 def read_positional(spark: SparkSession, path: str | list[str], sep: str, fields: dict[str, tuple[int, str]]) -> DataFrame:
     """Split lines on a literal separator, without quote handling, and pick typed fields.
 

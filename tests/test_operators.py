@@ -5,8 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import time_slot
 from quarry.operators.graph import pagerank
-from quarry.operators.sessions import session_starts, successions, time_slot
+from quarry.operators.sessions import session_starts, successions
 
 
 def _brute_sessions(rows, gap):
