@@ -2,13 +2,16 @@
 
 Every text gets several order min-hash sketches: the few smallest hashes among
 its word shingles, kept in the order of the text. Repeated shingles count as
-different ones. Texts that share a sketch are candidates; a banded alignment of
-their words then decides.
+different ones. One replaced word spoils most shingles of a short text, so short
+texts are sketched by single words. Texts that share a sketch are candidates; a
+banded alignment of their words then decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,19 @@ from quarry.llm.components import components
 from quarry.llm.words import Words, mix, runs, slices, split_at_white_space, split_words
 from quarry.workspace import cut_lineage
 
-SHINGLE_WORDS = 5
-SKETCHES = 24
-SKETCH_SHINGLES = 3
+
+class Sketching(NamedTuple):
+    """How texts of `least` to `most` words are sketched: words per shingle, shingles per sketch and sketches per text."""
+
+    least: int
+    most: int
+    shingle: int
+    size: int
+    sketches: int
+
+
+#: The ranges overlap by a fifth, so two similar texts always have one in common.
+SKETCHINGS = (Sketching(1, 60, 1, 4, 64), Sketching(48, 1 << 62, 3, 3, 100))
 _WORDS = split_at_white_space()
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -52,19 +65,30 @@ def _labelled(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(shingles + nth * np.uint64(0xA0761D6478BD642F))
 
 
-def order_sketches(texts: pa.Array, sketches: int = SKETCHES, size: int = SKETCH_SHINGLES) -> np.ndarray:
-    """One row of sketch hashes for each text that has words."""
-    shingles, bounds = _shingles(split_words(texts, _WORDS), SHINGLE_WORDS)
+def _of_texts(words: Words, chosen: np.ndarray) -> Words:
+    """The words of some of the texts."""
+    kept = np.repeat(chosen, words.counts)
+    bounds = np.concatenate([[0], np.cumsum(words.counts[chosen])])
+    return replace(words, hashes=words.hashes[kept], starts=words.starts[kept], ends=words.ends[kept], bounds=bounds)
+
+
+def order_sketches(words: Words, shingle: int, size: int, sketches: int) -> np.ndarray:
+    """One row of sketch hashes for each text; every text has words."""
+    shingles, bounds = _shingles(words, shingle)
     labelled = np.append(_labelled(shingles, bounds), np.uint64(0))
-    firsts = bounds[:-1][np.diff(bounds) > 0]
+    firsts = bounds[:-1]
     out = np.empty((len(firsts), sketches), np.uint64)
     if not len(firsts):
         return out
     low = np.uint64((1 << len(shingles).bit_length()) - 1)
     at = np.arange(len(shingles), dtype=np.uint64)
+    ranks = np.empty(len(shingles), np.uint64)
     for j in range(sketches):
         seed = mix(np.array([j + 1], np.uint64))
-        ranks = ((labelled[:-1] ^ seed) * np.uint64(0xE7037ED1A0B428DB)) & ~low | at
+        np.bitwise_xor(labelled[:-1], seed, out=ranks)
+        ranks *= np.uint64(0xE7037ED1A0B428DB)
+        ranks &= ~low
+        ranks |= at
         chosen = np.empty((size, len(firsts)), np.int64)
         for k in range(size):
             least = np.minimum.reduceat(ranks, firsts)
@@ -80,13 +104,15 @@ def order_sketches(texts: pa.Array, sketches: int = SKETCHES, size: int = SKETCH
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
-            worded = np.flatnonzero(split_words(part.column("text"), _WORDS).counts)
-            sketches = order_sketches(part.column("text"))
-            nodes = part.column("node").to_numpy(zero_copy_only=False)[worded]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(nodes, sketches.shape[1])), pa.array(sketches.reshape(-1).view(np.int64))], ["node", "sketch"]
-            )
+        for part in slices(batch, "text", 1 << 19):
+            words = split_words(part.column("text"), _WORDS)
+            nodes = part.column("node").to_numpy(zero_copy_only=False)
+            for how in SKETCHINGS:
+                chosen = (words.counts >= how.least) & (words.counts <= how.most)
+                sketches = order_sketches(_of_texts(words, chosen), how.shingle, how.size, how.sketches)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(nodes[chosen], how.sketches)), pa.array(sketches.reshape(-1).view(np.int64))], ["node", "sketch"]
+                )
 
 
 def _word_letters(texts: pa.Array) -> pa.Array:

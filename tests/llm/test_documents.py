@@ -97,6 +97,24 @@ def test_large_group_of_near_copies_is_one_class(spark):
     assert near_duplicates(table(spark, texts)).select("class_id").distinct().count() == 1
 
 
+def replaced(text: str, n: int, seed: int) -> str:
+    """The text with `n` scattered words replaced by new ones."""
+    out = text.split()
+    for i in random.Random(seed).sample(range(len(out)), n):
+        out[i] = f"new{seed}x{i}"
+    return " ".join(out)
+
+
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_near_duplicates_with_scattered_edits_are_found(spark, share):
+    sizes = [10, 15, 40, 60, 75, 200, 400] * 12
+    texts = [(i, words(1000 + i, n)) for i, n in enumerate(sizes)]
+    copies = [(1000 + i, replaced(t, int(sizes[i] * share + 1e-9), i)) for i, t in texts]
+    classes = {r.doc_id: r.class_id for r in near_duplicates(table(spark, texts + copies)).collect()}
+    assert len({classes[i] for i, _ in texts}) == len(texts)
+    assert sum(classes[1000 + i] == i for i, _ in texts) >= 0.95 * len(texts)
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark, odd_texts):
     items = [(1, words(60, 40)), (2, words(61, 20)), (3, "too short"), (4, None), (5, words(62, 30))]
     texts = [*odd_texts, (60, words(63, 50) + " " + items[0][1].upper() + ". " + words(64, 9)), (61, edited(items[0][1], 13)), (62, edited(items[1][1], 2)), (63, items[1][1]), (64, "too short")]
