@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
@@ -139,15 +139,44 @@ def _similar(a: Column, b: Column, threshold: float) -> Column:
 
 def _verified(pairs: DataFrame, letters: DataFrame, threshold: float) -> DataFrame:
     left, right = (letters.select(F.col("node").alias(n), F.col("letters").alias(f"letters_{n}")) for n in "ab")
-    return pairs.join(left, "a").join(right, "b").filter(_similar(F.col("letters_a"), F.col("letters_b"), threshold)).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter(_similar(F.col("letters_a"), F.col("letters_b"), threshold)).select(*pairs.columns)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of texts that share a sketch: each text with the first and the last text of the sketch."""
-    sketches = texts.mapInArrow(_sketch_rows, "node long, sketch long").distinct()
-    ends = sketches.groupBy("sketch").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    pairs = sketches.join(ends, "sketch").select(F.explode(F.array("first", "last")).alias("a"), F.col("node").alias("b"))
-    return pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _shared_sketches(texts: DataFrame) -> DataFrame:
+    """(sketch, node, first, place) of sketches of several texts: the smallest node, and the place of each in their order."""
+    sketches = texts.mapInArrow(_sketch_rows, "node long, sketch long")
+    by_node = Window.partitionBy("sketch").orderBy("node")
+    whole = by_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = F.first("node").over(whole).alias("first"), F.last("node").over(whole).alias("last")
+    placed = sketches.select("sketch", "node", *ends, (F.dense_rank().over(by_node) - 1).alias("place"))
+    return placed.filter("first <> last").drop("last").distinct()
+
+
+def _remaining_links(shared: DataFrame, letters: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs (a, b) that connect the classes in `shared` (sketch, node, place, class).
+
+    In every sketch that still holds several classes, the next texts are compared with
+    all later ones of other classes, twice as many texts each time. At the end, two
+    texts of a sketch are in one class or were compared.
+    """
+    links = letters.sparkSession.createDataFrame([], "a long, b long")
+    done = 0
+    while True:
+        shared = shared.filter(F.col("place") >= done)
+        several = shared.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
+        shared = cut_lineage(shared.join(several.select("sketch"), "sketch", "left_semi"))
+        following = 2 * done + 1
+        ahead = shared.filter(F.col("place") < following).toDF("sketch", "a", "place_a", "class_a")
+        pairs = ahead.join(shared.toDF("sketch", "b", "place_b", "class_b"), "sketch").filter("place_a < place_b and class_a <> class_b")
+        pairs = cut_lineage(pairs.select("a", "b", "class_a", "class_b").distinct())
+        if pairs.isEmpty():
+            return links
+        found = cut_lineage(_verified(pairs, letters, threshold))
+        if not found.isEmpty():
+            links = links.union(found.select("a", "b"))
+            joined = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).toDF("class", "root")
+            shared = shared.join(joined, "class", "left").select("sketch", "node", "place", F.coalesce("root", "class").alias("class"))
+        done = following
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -156,22 +185,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Two texts are near-duplicates when at least `threshold` of the longer one's
     words stay in place in the best alignment. Classes join all texts that such
     links connect; `class_id` is the smallest doc_id in the class. Equal texts are
-    one node with its copies, so a group of copies costs one comparison, and a
-    large group of near copies as many comparisons as it has texts. Texts without
+    one node with its copies, so a group of copies costs one comparison. Texts that
+    share a sketch are compared until they are in one class or no pair is left: a large
+    group of near copies mostly takes as many comparisons as it has texts, one of texts
+    that only share passages up to all its pairs. Texts without
     words, empty ones included, match only equal texts. A null text is a class of
     its own per doc_id. `is_first` marks the rows of the text to keep, those with the
     smallest (doc_id, text_hash) of a class. Other columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
     texts = rows.filter("text is not null").select("node", "text")
-    pairs = cut_lineage(_candidates(texts))
-    groups = components(pairs)
+    shared = cut_lineage(_shared_sketches(texts))
+    groups = components(shared.select(F.col("first").alias("a"), F.col("node").alias("b")))
     letters = cut_lineage(texts.join(groups, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(_letter_rows, "node long, letters string"))
     close = cut_lineage(_verified(groups.filter("node <> root").select(F.col("root").alias("a"), F.col("node").alias("b")), letters, threshold))
-    known = close.select(F.col("b").alias("node"), F.col("a").alias("root"))
-    left = pairs.join(known.toDF("a", "root_a"), "a", "left").join(known.toDF("b", "root_b"), "b", "left")
-    left = left.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    classes = components(close.union(_verified(left, letters, threshold)))
+    known = shared.join(close.toDF("root", "node"), "node", "left").select("sketch", "node", "place", F.coalesce("root", "node").alias("class"))
+    classes = components(close.union(_remaining_links(known, letters, threshold)))
     named = rows.select("doc_id", "node", F.when(F.col("text").isNull(), F.xxhash64(F.lit("null"), "doc_id")).alias("alone"))
     named = named.join(classes, "node", "left").select("doc_id", F.col("node").alias("text_hash"), F.coalesce("alone", "root", "node").alias("root"))
     first = named.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("class_rows"))

@@ -115,6 +115,12 @@ def test_near_duplicates_with_scattered_edits_are_found(spark, share):
     assert sum(classes[1000 + i] == i for i, _ in texts) >= 0.95 * len(texts)
 
 
+def test_copies_with_edits_of_their_own_join_through_the_original(spark):
+    base = words(51, 200)
+    texts = [(0, base), *((i, replaced(base, 26, i)) for i in range(1, 300))]
+    assert near_duplicates(table(spark, texts)).select("class_id").distinct().count() == 1
+
+
 def test_benchmark_overlaps_tolerate_replaced_words(spark, odd_texts):
     items = [(1, words(60, 40)), (2, words(61, 20)), (3, "too short"), (4, None), (5, words(62, 30))]
     texts = [*odd_texts, (60, words(63, 50) + " " + items[0][1].upper() + ". " + words(64, 9)), (61, edited(items[0][1], 13)), (62, edited(items[1][1], 2)), (63, items[1][1]), (64, "too short")]
