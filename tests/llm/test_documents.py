@@ -130,6 +130,19 @@ def test_benchmark_overlaps_tolerate_replaced_words(spark, odd_texts):
     assert (found[60, 1].first_word, found[60, 1].n_words, found[60, 1].n_equal) == (50, 40, 40)
 
 
+def test_benchmark_overlaps_compare_all_words_around_a_hit(spark):
+    items = [(i, words(2000 + i, 50)) for i in range(60)]
+    item = words(2100, 56).split()
+    # The first 32 words alone are an overlap; the last 8 would only dilute it.
+    split = " ".join([*item[:32], *words(2101, 16).split(), *item[-8:]])
+    texts = [*((i, words(2200 + i, 20) + " " + replaced(t, 10, i)) for i, t in items), (100, split), (101, " ".join(item[20:]))]
+    bench = spark.createDataFrame([*items, (100, " ".join(item))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in benchmark_overlaps(table(spark, texts), bench).collect()}
+    assert set(found) == {(i, i) for i in range(60)} | {(100, 100), (101, 100)}
+    assert (found[100, 100].first_word, found[100, 100].n_words, found[100, 100].n_equal) == (0, 32, 32)
+    assert (found[101, 100].first_word, found[101, 100].n_words, found[101, 100].n_equal) == (0, 36, 36)
+
+
 def test_secrets_match_regular_expressions(spark, odd_texts):
     # Credentials made up for the test.
     live, example = "Zk3" + "q9Xw" * 6, "0123456789abcdef" * 2
