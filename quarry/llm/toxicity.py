@@ -161,13 +161,20 @@ def _telling_terms(texts: DataFrame, share: float, most: int, least_surprise: fl
     return summed.orderBy(F.desc(surprise), "term").limit(most).toArrow().column("term").to_numpy().view(np.uint64)
 
 
+def sampled_texts(texts: DataFrame, most: int) -> DataFrame:
+    """(text) for at most `most` distinct texts, those with the smallest hashes; nulls are left out."""
+    hashed = texts.filter("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    return hashed.filter(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash"]).select("text")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, default_share: float = 0.1) -> DataFrame:
     """(doc_id, score) for every row of `docs` (doc_id, text); score is the odds from 0 to 1 that a text is toxic.
 
     `labels` has (doc_id, label). Labels of at most `SAMPLE_TEXTS` texts give the share of
     toxic texts, up to `LEARNED_TERMS` terms for the lexicons, and the calibration of
     the finished classifier. Voters are counted over all texts; the classifier learns
-    from about `SAMPLE_TEXTS` of them. Null labels are ignored, and of a repeated id one
+    from at most `SAMPLE_TEXTS` distinct ones. Null labels are ignored, and of a repeated id one
     counts. Without labels only known insults vote, `default_share` stands in, and scores
     stay uncalibrated. Null and empty texts all get the same low score. Other columns
     are ignored.
@@ -176,8 +183,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, default_share: float = 0.
     labels = labels.filter("label is not null").select("doc_id", F.col("label").cast("int").alias("label")).dropDuplicates(["doc_id"])
     known = labels.agg(F.count("*"), F.sum("label")).first()
     share = min(max((known[1] + 1) / (known[0] + 2), 0.001), 0.999) if known[0] else default_share
-    labelled = texts.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS)), "doc_id").select("text", "label")
-    learned = _telling_terms(labelled.dropDuplicates(["text"]), share, LEARNED_TERMS, 4.0, _INSULT_HASHES, None)
+    labelled = texts.filter("text is not null").join(F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS)), "doc_id")
+    labelled = labelled.groupBy("text").agg(F.max("label").alias("label")).orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS)
+    learned = _telling_terms(labelled, share, LEARNED_TERMS, 4.0, _INSULT_HASHES, None)
     lexicon = np.unique(np.concatenate([learned, _INSULT_HASHES]))
 
     counted = texts.select("text").mapInArrow(partial(_joint_votes, lexicon=lexicon), "together array<long>")
@@ -188,8 +196,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, default_share: float = 0.
     rows = int(together[-1])
     model = LabelModel(together[:-1].reshape(voters, voters), rows, share)
 
-    part = int(min(1.0, SAMPLE_TEXTS / max(rows, 1)) * (1 << 30))
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part).select("text", F.lit(None).cast("int").alias("label"))
+    sample = sampled_texts(texts, SAMPLE_TEXTS).withColumn("label", F.lit(None).cast("int"))
     features = _telling_terms(sample, share, FEATURES, 2.0, lexicon, model)
 
     def examples(df: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,5 +209,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, default_share: float = 0.
     calibration = Logistic(np.zeros(1), np.ones(1), np.array([1.0, 0.0]))
     if known[0]:
         _, present, label = examples(labelled)
-        calibration = fit_logistic(_log_odds(classifier(present))[:, None], label.astype(float), penalty=0.01)
+        if len(label):
+            calibration = fit_logistic(_log_odds(classifier(present))[:, None], label.astype(float), penalty=0.01)
     return texts.mapInArrow(partial(_scores, features=features, classifier=classifier, calibration=calibration), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")

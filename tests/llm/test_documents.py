@@ -16,7 +16,7 @@ from quarry.llm.packing import END_ID, pack_documents
 from quarry.llm.quality import score_quality
 from quarry.llm.repeats import remove_repeated_passages
 from quarry.llm.secrets import PATTERNS, find_secrets, mask_secrets
-from quarry.llm.toxicity import score_toxicity
+from quarry.llm.toxicity import sampled_texts, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, node long, chunk string, score double"
 
@@ -185,6 +185,12 @@ def test_toxicity_separates_held_out_texts(spark, odd_texts):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[1] == scores[2] < 0.5
 
 
+def test_toxicity_sample_has_no_nulls_and_no_copies(spark):
+    texts = [(i, None) for i in range(50)] + [(i, f"text {i % 40}") for i in range(200)]
+    assert len({r.text for r in sampled_texts(table(spark, texts), 30).collect()} - {None}) == sampled_texts(table(spark, texts), 30).count() == 30
+    assert sampled_texts(table(spark, texts), 100).count() == 40
+
+
 def test_empty_tables(spark):
     docs = table(spark, []).withColumn("owner", F.col("source"))
     labels = spark.createDataFrame([], "doc_id long, label int")
