@@ -11,6 +11,7 @@ from quarry.llm.decontamination import benchmark_overlaps
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.nearest import quantized, top_inner_products
 from quarry.llm.packing import pack_documents
+from quarry.llm.periodic_runs import collapse_periodic_runs
 from quarry.llm.quality import score_quality
 from quarry.llm.repeats import remove_repeated_passages
 from quarry.llm.secrets import BASE, find_secrets, listed
@@ -42,6 +43,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """For each text its periodic runs, the one with most copies of its period, and a digest of the collapsed text."""
+    found = collapse_periodic_runs(docs)
+    # Ordered by exponent, the largest first, then start and period.
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "kept")
+    return found.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt evenly into 40 shards in a shuffled order."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
