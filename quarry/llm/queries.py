@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import personal_data
 from quarry.llm.decontamination import benchmark_overlaps
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.nearest import quantized, top_inner_products
@@ -90,6 +91,19 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document, also identifiers that only the words around them give away."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == personal_data.KNOWN.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KNOWN), F.sha2(personal_data.listed("base").cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed("spans").alias("spans"),
+    )
+
+
 def _fold(n: int) -> Column:
     """Remainder of the id's checksum, which decides what learning may see."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
