@@ -3,8 +3,13 @@
 Every text gets several order min-hash sketches: the few smallest hashes among
 its word shingles, kept in the order of the text. Repeated shingles count as
 different ones. One replaced word spoils most shingles of a short text, so short
-texts are sketched by single words. Texts that share a sketch are candidates; a
-banded alignment of their words then decides.
+texts are sketched by single words.
+
+The texts that share a sketch are put in an order in which near copies mostly stand
+side by side. Each is compared with the next one, and with the text that has most
+sketches in common with others, often the original of many copies. So the number of
+comparisons grows with the number of texts. Texts with too few words in common are
+passed over; a banded alignment of all words decides about the rest.
 """
 
 from __future__ import annotations
@@ -37,6 +42,9 @@ class Sketching(NamedTuple):
 SKETCHINGS = (Sketching(1, 60, 1, 4, 64), Sketching(48, 1 << 62, 3, 3, 100))
 _WORDS = split_at_white_space()
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Words sampled from each text by smallest hash. Texts that are similar enough share two thirds of them on average.
+SAMPLE_WORDS = 64
+LEAST_SHARED = 0.4
 
 
 def _shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,18 +123,29 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _word_letters(texts: pa.Array) -> pa.Array:
+def _word_letters(words: Words) -> pa.Array:
     """Each text as a string with one character per word, drawn from the million characters beyond the basic plane."""
-    words = split_words(texts, _WORDS)
     code = (words.hashes % np.uint64(0x100000)).astype(np.uint32) + 0x10000
     letters = np.stack([0xF0 | code >> 18, 0x80 | code >> 12 & 63, 0x80 | code >> 6 & 63, 0x80 | code & 63], axis=1).astype(np.uint8)
-    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer((4 * words.bounds).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(letters))])
+    return pa.Array.from_buffers(pa.string(), len(words.counts), [None, pa.py_buffer((4 * words.bounds).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(letters))])
+
+
+def _smallest_words(words: Words) -> pa.Array:
+    """For each text, the `SAMPLE_WORDS` smallest hashes of its words; repeated words count as different ones."""
+    hashes = (_labelled(words.hashes, words.bounds) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    ordered = hashes[np.lexsort((hashes, text))]
+    kept = np.arange(len(ordered)) - np.repeat(words.bounds[:-1], words.counts) < SAMPLE_WORDS
+    cuts = np.concatenate([[0], np.cumsum(np.minimum(words.counts, SAMPLE_WORDS))])
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ordered[kept]))
 
 
 def _letter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            yield pa.RecordBatch.from_arrays([part.column("node"), _word_letters(part.column("text"))], ["node", "letters"])
+            words = split_words(part.column("text"), _WORDS)
+            sample = _smallest_words(words)
+            yield pa.RecordBatch.from_arrays([part.column("node"), _word_letters(words), pa.array(words.counts, pa.int32()), sample], ["node", "letters", "n_words", "sample"])
 
 
 def _similar(a: Column, b: Column, threshold: float) -> Column:
@@ -143,40 +162,53 @@ def _verified(pairs: DataFrame, letters: DataFrame, threshold: float) -> DataFra
 
 
 def _shared_sketches(texts: DataFrame) -> DataFrame:
-    """(sketch, node, first, place) of sketches of several texts: the smallest node, and the place of each in their order."""
+    """(sketch, node) of all sketches that several different texts have."""
     sketches = texts.mapInArrow(_sketch_rows, "node long, sketch long")
-    by_node = Window.partitionBy("sketch").orderBy("node")
-    whole = by_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = F.first("node").over(whole).alias("first"), F.last("node").over(whole).alias("last")
-    placed = sketches.select("sketch", "node", *ends, (F.dense_rank().over(by_node) - 1).alias("place"))
-    return placed.filter("first <> last").drop("last").distinct()
-
-
-def _remaining_links(shared: DataFrame, letters: DataFrame, threshold: float) -> DataFrame:
-    """Similar pairs (a, b) that connect the classes in `shared` (sketch, node, place, class).
-
-    In every sketch that still holds several classes, the next texts are compared with
-    all later ones of other classes, twice as many texts each time. At the end, two
-    texts of a sketch are in one class or were compared.
+    whole = Window.partitionBy("sketch")
+    ends = sketches.select("*", F.min("node").over(whole).alias("first"), F.max("node").over(whole).alias("last"))
+    return ends.filter("first <> last").select("sketch", "node").distinct()
+
+
+def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) to compare among `shared` (sketch, node, weight, n_words, sample): each text with the next and with the heaviest of a sketch."""
+    # The smallest sampled word under another order in each sketch; similar texts mostly have the same.
+    mixed = F.array_min(F.transform("sample", lambda w: F.hash(w, "sketch")))
+    rows = shared.select("*", mixed.alias("smallest"), F.struct("weight", "node", "n_words", "sample").alias("own"))
+    by_weight = Window.partitionBy("sketch").orderBy(F.desc("weight"), "node")
+    by_word = Window.partitionBy("sketch").orderBy("smallest", "n_words", "node")
+    rows = rows.select("own", F.first("own").over(by_weight).alias("heaviest"), F.lag("own").over(by_word).alias("next"))
+    pairs = rows.select("own", F.explode(F.array("heaviest", "next")).alias("other")).filter("own.node <> other.node")
+    longer, shorter = F.greatest("own.n_words", "other.n_words"), F.least("own.n_words", "other.n_words")
+    common = F.size(F.array_intersect("own.sample", "other.sample"))
+    alike = (shorter >= threshold * longer - 1e-9) & (common >= LEAST_SHARED * F.least(shorter, F.lit(SAMPLE_WORDS)))
+    # The heavier text comes first, so that the pairs of the centre of a large group are spread by their second text.
+    heavier = F.struct("own.weight", "own.node") > F.struct("other.weight", "other.node")
+    a, b = F.when(heavier, F.col("own.node")).otherwise(F.col("other.node")), F.when(heavier, F.col("other.node")).otherwise(F.col("own.node"))
+    return pairs.filter(alike).select(a.alias("a"), b.alias("b")).distinct()
+
+
+def _classes(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(node, root) of all texts with a near copy, from `shared` (sketch, node) and `texts` (node, letters, n_words, sample).
+
+    Classes found in one pass go on as their heaviest text in each sketch, as long as
+    a sketch that saw texts join still holds several classes.
     """
-    links = letters.sparkSession.createDataFrame([], "a long, b long")
-    done = 0
+    size = F.count("*").over(Window.partitionBy("sketch")).alias("size")
+    weights = shared.select("node", size).groupBy("node").agg(F.sum("size").alias("weight"))
+    open_rows = cut_lineage(shared.join(weights, "node").join(texts.drop("letters"), "node"))
+    links = None
     while True:
-        shared = shared.filter(F.col("place") >= done)
-        several = shared.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low <> high")
-        shared = cut_lineage(shared.join(several.select("sketch"), "sketch", "left_semi"))
-        following = 2 * done + 1
-        ahead = shared.filter(F.col("place") < following).toDF("sketch", "a", "place_a", "class_a")
-        pairs = ahead.join(shared.toDF("sketch", "b", "place_b", "class_b"), "sketch").filter("place_a < place_b and class_a <> class_b")
-        pairs = cut_lineage(pairs.select("a", "b", "class_a", "class_b").distinct())
-        if pairs.isEmpty():
-            return links
-        found = cut_lineage(_verified(pairs, letters, threshold))
-        if not found.isEmpty():
-            links = links.union(found.select("a", "b"))
-            joined = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).toDF("class", "root")
-            shared = shared.join(joined, "class", "left").select("sketch", "node", "place", F.coalesce("root", "class").alias("class"))
-        done = following
+        found = cut_lineage(_verified(_candidates(open_rows, threshold), texts.select("node", "letters"), threshold))
+        if found.isEmpty():
+            return components(links if links is not None else found)
+        links = found if links is None else links.union(found)
+        classes = cut_lineage(components(links))
+        named = open_rows.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
+        by_class = Window.partitionBy("sketch", "class").orderBy(F.desc("weight"), "node")
+        in_sketch = Window.partitionBy("sketch")
+        ranked = named.withColumn("nth", F.row_number().over(by_class))
+        ranked = ranked.select("*", F.count("*").over(in_sketch).alias("texts"), F.count_if(F.col("nth") == 1).over(in_sketch).alias("classes"))
+        open_rows = cut_lineage(ranked.filter("nth = 1 and 1 < classes and classes < texts").select(open_rows.columns))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -185,10 +217,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Two texts are near-duplicates when at least `threshold` of the longer one's
     words stay in place in the best alignment. Classes join all texts that such
     links connect; `class_id` is the smallest doc_id in the class. Equal texts are
-    one node with its copies, so a group of copies costs one comparison. Texts that
-    share a sketch are compared until they are in one class or no pair is left: a large
-    group of near copies mostly takes as many comparisons as it has texts, one of texts
-    that only share passages up to all its pairs. Texts without
+    one node with its copies, so a group of copies costs one comparison. Texts without
     words, empty ones included, match only equal texts. A null text is a class of
     its own per doc_id. `is_first` marks the rows of the text to keep, those with the
     smallest (doc_id, text_hash) of a class. Other columns are ignored.
@@ -196,11 +225,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
     texts = rows.filter("text is not null").select("node", "text")
     shared = cut_lineage(_shared_sketches(texts))
-    groups = components(shared.select(F.col("first").alias("a"), F.col("node").alias("b")))
-    letters = cut_lineage(texts.join(groups, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(_letter_rows, "node long, letters string"))
-    close = cut_lineage(_verified(groups.filter("node <> root").select(F.col("root").alias("a"), F.col("node").alias("b")), letters, threshold))
-    known = shared.join(close.toDF("root", "node"), "node", "left").select("sketch", "node", "place", F.coalesce("root", "node").alias("class"))
-    classes = components(close.union(_remaining_links(known, letters, threshold)))
+    several = texts.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    several = cut_lineage(several.mapInArrow(_letter_rows, "node long, letters string, n_words int, sample array<int>"))
+    classes = _classes(shared, several, threshold)
     named = rows.select("doc_id", "node", F.when(F.col("text").isNull(), F.xxhash64(F.lit("null"), "doc_id")).alias("alone"))
     named = named.join(classes, "node", "left").select("doc_id", F.col("node").alias("text_hash"), F.coalesce("alone", "root", "node").alias("root"))
     first = named.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("class_rows"))
@@ -211,8 +238,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs` with one text of each class of near-duplicates; repeated rows of that text go too."""
-    first = near_duplicates(docs, threshold).filter("is_first").select("doc_id", F.col("text_hash").alias("__hash")).distinct()
-    marked = docs.withColumn("__hash", F.xxhash64("text"))
-    same = [F.coalesce("doc_id", F.lit(-1)).alias("__id"), "__hash"]
-    kept = marked.select("*", same[0]).join(first.select(*same), ["__id", "__hash"], "left_semi")
-    return kept.dropDuplicates(["__id", "__hash"]).select(*docs.columns)
+    keys = [F.col("doc_id").isNull().alias("__none"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id")]
+    first = near_duplicates(docs, threshold).filter("is_first").select(*keys, F.col("text_hash").alias("__hash")).distinct()
+    kept = docs.select("*", *keys, F.xxhash64("text").alias("__hash")).join(first, ["__none", "__id", "__hash"], "left_semi")
+    return kept.dropDuplicates(["__none", "__id", "__hash"]).select(*docs.columns)
