@@ -43,8 +43,10 @@ SKETCHINGS = (Sketching(1, 60, 1, 4, 64), Sketching(48, 1 << 62, 3, 3, 100))
 _WORDS = split_at_white_space()
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Words sampled from each text by smallest hash. Texts that are similar enough share two thirds of them on average.
-SAMPLE_WORDS = 64
+SAMPLE_WORDS = 48
 LEAST_SHARED = 0.4
+#: Words aligned at once where two texts keep in step.
+BLOCK_WORDS = 64
 
 
 def _shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,23 +142,38 @@ def _smallest_words(words: Words) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ordered[kept]))
 
 
-def _letter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part.column("text"), _WORDS)
-            sample = _smallest_words(words)
-            yield pa.RecordBatch.from_arrays([part.column("node"), _word_letters(words), pa.array(words.counts, pa.int32()), sample], ["node", "letters", "n_words", "sample"])
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(words.counts, pa.int32()), _smallest_words(words)], ["node", "n_words", "sample"])
+
+
+def _letter_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("node"), _word_letters(split_words(part.column("text"), _WORDS))], ["node", "letters"])
 
 
 def _similar(a: Column, b: Column, threshold: float) -> Column:
-    """Whether the edit distance is at most `1 - threshold` of the longer text; a narrow band is tried before the full one."""
+    """Whether the edit distance is at most `1 - threshold` of the longer text.
+
+    The distances of the texts' first, second, ... `BLOCK_WORDS` words add up to no less
+    than that of the texts, and settle most pairs. For the others, a narrow band of the
+    alignment is tried before the full one.
+    """
     longer, shorter = F.greatest(F.length(a), F.length(b)), F.least(F.length(a), F.length(b))
     most = F.floor(longer * (1 - threshold) + 1e-9).cast("int")
-    narrow = F.call_function("levenshtein", a, b, (most / 8).cast("int"))
-    return (longer - shorter <= most) & ((narrow >= 0) | (F.call_function("levenshtein", a, b, most) >= 0))
+    block = lambda text, at: F.substring(text, at, F.lit(BLOCK_WORDS))
+    by_block = F.aggregate(F.sequence(F.lit(1), longer, F.lit(BLOCK_WORDS)), F.lit(0), lambda n, at: n + F.levenshtein(block(a, at), block(b, at)))
+    near = [F.call_function("levenshtein", a, b, (most / part).cast("int")) >= 0 for part in (16, 1)]
+    return (longer - shorter <= most) & ((by_block <= most) | near[0] | near[1])
 
 
-def _verified(pairs: DataFrame, letters: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The `pairs` (a, b) whose `texts` (node, text) are similar enough."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    letters = cut_lineage(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(_letter_rows, "node long, letters string"))
     left, right = (letters.select(F.col("node").alias(n), F.col("letters").alias(f"letters_{n}")) for n in "ab")
     return pairs.join(left, "a").join(right, "b").filter(_similar(F.col("letters_a"), F.col("letters_b"), threshold)).select(*pairs.columns)
 
@@ -169,42 +186,47 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
     return ends.filter("first <> last").select("sketch", "node").distinct()
 
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) to compare among `shared` (sketch, node, weight, n_words, sample): each text with the next and with the heaviest of a sketch."""
-    # The smallest sampled word under another order in each sketch; similar texts mostly have the same.
-    mixed = F.array_min(F.transform("sample", lambda w: F.hash(w, "sketch")))
-    rows = shared.select("*", mixed.alias("smallest"), F.struct("weight", "node", "n_words", "sample").alias("own"))
-    by_weight = Window.partitionBy("sketch").orderBy(F.desc("weight"), "node")
-    by_word = Window.partitionBy("sketch").orderBy("smallest", "n_words", "node")
-    rows = rows.select("own", F.first("own").over(by_weight).alias("heaviest"), F.lag("own").over(by_word).alias("next"))
+def _candidates(shared: DataFrame, samples: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) to compare among `shared` (sketch, node, weight, n_words, smallest): each text with the next and with the heaviest of a sketch.
+
+    The heavier text comes first, so that the pairs of the centre of a large group are
+    spread by their second text.
+    """
+    rows = shared.withColumn("own", F.struct("weight", "node", "n_words"))
+    whole = Window.partitionBy("sketch")
+    rows = rows.select("own", F.max("own").over(whole).alias("heaviest"), F.lag("own").over(whole.orderBy("smallest", "n_words", "node")).alias("next"))
     pairs = rows.select("own", F.explode(F.array("heaviest", "next")).alias("other")).filter("own.node <> other.node")
-    longer, shorter = F.greatest("own.n_words", "other.n_words"), F.least("own.n_words", "other.n_words")
-    common = F.size(F.array_intersect("own.sample", "other.sample"))
-    alike = (shorter >= threshold * longer - 1e-9) & (common >= LEAST_SHARED * F.least(shorter, F.lit(SAMPLE_WORDS)))
-    # The heavier text comes first, so that the pairs of the centre of a large group are spread by their second text.
-    heavier = F.struct("own.weight", "own.node") > F.struct("other.weight", "other.node")
-    a, b = F.when(heavier, F.col("own.node")).otherwise(F.col("other.node")), F.when(heavier, F.col("other.node")).otherwise(F.col("own.node"))
-    return pairs.filter(alike).select(a.alias("a"), b.alias("b")).distinct()
+    pairs = pairs.select(F.greatest("own", "other").alias("a"), F.least("own", "other").alias("b"))
+    longer, shorter = F.greatest("a.n_words", "b.n_words"), F.least("a.n_words", "b.n_words")
+    pairs = pairs.filter(shorter >= threshold * longer - 1e-9).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), shorter.alias("n_words")).distinct()
+    left, right = (samples.select(F.col("node").alias(n), F.col("sample").alias(f"sample_{n}")) for n in "ab")
+    common = F.size(F.array_intersect("sample_a", "sample_b"))
+    return pairs.join(left, "a").join(right, "b").filter(common >= LEAST_SHARED * F.least("n_words", F.lit(SAMPLE_WORDS))).select("a", "b")
 
 
 def _classes(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """(node, root) of all texts with a near copy, from `shared` (sketch, node) and `texts` (node, letters, n_words, sample).
+    """(node, root) of all `texts` (node, text) with a near copy, from their `shared` sketches (sketch, node).
 
     Classes found in one pass go on as their heaviest text in each sketch, as long as
     a sketch that saw texts join still holds several classes.
     """
-    size = F.count("*").over(Window.partitionBy("sketch")).alias("size")
-    weights = shared.select("node", size).groupBy("node").agg(F.sum("size").alias("weight"))
-    open_rows = cut_lineage(shared.join(weights, "node").join(texts.drop("letters"), "node"))
+    samples = texts.mapInArrow(_sample_rows, "node long, n_words int, sample array<int>").dropDuplicates(["node"])
+    samples = cut_lineage(samples.join(shared.select("node").distinct(), "node", "left_semi"))
+    # The smallest sampled word under another order in each sketch; similar texts mostly have the same.
+    smallest = F.array_min(F.transform("sample", lambda w: F.hash(w, "sketch"))).alias("smallest")
+    sized = shared.select("*", F.count("*").over(Window.partitionBy("sketch")).alias("size"))
+    weights = sized.groupBy("node").agg(F.sum("size").alias("weight"))
+    open_rows = cut_lineage(shared.join(weights, "node").join(samples, "node").select("sketch", "node", "weight", "n_words", smallest))
     links = None
     while True:
-        found = cut_lineage(_verified(_candidates(open_rows, threshold), texts.select("node", "letters"), threshold))
+        pairs = cut_lineage(_candidates(open_rows, samples, threshold))
+        found = cut_lineage(_verified(pairs, texts, threshold))
         if found.isEmpty():
             return components(links if links is not None else found)
         links = found if links is None else links.union(found)
         classes = cut_lineage(components(links))
         named = open_rows.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
-        by_class = Window.partitionBy("sketch", "class").orderBy(F.desc("weight"), "node")
+        by_class = Window.partitionBy("sketch", "class").orderBy(F.desc("weight"), F.desc("node"))
         in_sketch = Window.partitionBy("sketch")
         ranked = named.withColumn("nth", F.row_number().over(by_class))
         ranked = ranked.select("*", F.count("*").over(in_sketch).alias("texts"), F.count_if(F.col("nth") == 1).over(in_sketch).alias("classes"))
@@ -225,9 +247,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
     texts = rows.filter("text is not null").select("node", "text")
     shared = cut_lineage(_shared_sketches(texts))
-    several = texts.join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    several = cut_lineage(several.mapInArrow(_letter_rows, "node long, letters string, n_words int, sample array<int>"))
-    classes = _classes(shared, several, threshold)
+    classes = _classes(shared, texts, threshold)
     named = rows.select("doc_id", "node", F.when(F.col("text").isNull(), F.xxhash64(F.lit("null"), "doc_id")).alias("alone"))
     named = named.join(classes, "node", "left").select("doc_id", F.col("node").alias("text_hash"), F.coalesce("alone", "root", "node").alias("root"))
     first = named.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("class_rows"))
