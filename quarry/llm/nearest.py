@@ -98,8 +98,10 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, k: int = 10) -
     """
     spark = candidates.sparkSession
     schema = "query_id long, vec_id long, score long"
-    norm = F.aggregate("v", F.lit(0).cast("long"), lambda s, x: s + x * x)
-    longest = float(candidates.agg(F.max(norm)).first()[0] or 0)
+    norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    longest = float(candidates.select("v").union(queries.select("v")).agg(F.max(norm)).first()[0] or 0)
+    if longest >= 2**62:
+        raise ValueError("vectors are so long that their inner products exceed 64 bits; use a smaller scale")
     sample = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("v").toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

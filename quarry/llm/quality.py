@@ -70,17 +70,17 @@ def _features(batches: Iterator[pa.RecordBatch], dictionaries: tuple[bytes, byte
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(compression_features(batch.column("text"), dictionaries).tolist(), pa.list_(pa.float64()))], ["label", "features"])
 
 
-def _scores(batches: Iterator[pa.RecordBatch], dictionaries: tuple[bytes, bytes], model: Logistic, returned: list[str]) -> Iterator[pa.RecordBatch]:
+def _scores(batches: Iterator[pa.RecordBatch], dictionaries: tuple[bytes, bytes], model: Logistic, returned: list[str], name: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores = model(compression_features(batch.column("text"), dictionaries))
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in returned), pa.array(scores)], [*returned, "quality_score"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in returned), pa.array(scores)], [*returned, name])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, returned: list[str]) -> DataFrame:
-    """The `returned` columns of every row of `docs` (doc_id, text, ...) with quality_score, from 0 to 1: how likely the text is good.
+def score_quality(docs: DataFrame, labels: DataFrame, returned: list[str], name: str = "quality_score") -> DataFrame:
+    """The `returned` columns of every row of `docs` (doc_id, text, ...) with a score called `name`, from 0 to 1: how likely the text is good.
 
     `labels` has (doc_id, label), 1 for good and 0 for bad; null labels are ignored and
-    of a repeated id one label counts. Learning reads at most `SAMPLE_BLOCKS` blocks
+    of a repeated id one label counts. `returned` must not hold `name`. Learning reads at most `SAMPLE_BLOCKS` blocks
     per label and `SAMPLE_TEXTS` texts; scoring reads every text to its end. Null and empty
     texts all get the same score. With labels of one kind only, both dictionaries are
     equal or empty and the score is that of the labels; without any it is 0.5.
@@ -89,9 +89,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, returned: list[str]) -> Da
     blocks = _labelled(docs, labels, dictionary=True).select("text", "label").mapInArrow(_labelled_blocks, "label int, block binary")
     chosen = [blocks.filter(F.col("label") == label).orderBy(F.xxhash64("block")).limit(SAMPLE_BLOCKS).toArrow().column("block").to_pylist() for label in (0, 1)]
     dictionaries = (_dictionary(chosen[0]), _dictionary(chosen[1]))
-    known = _labelled(docs, labels, dictionary=False).select("text", "label").mapInArrow(partial(_features, dictionaries=dictionaries), "label int, features array<double>").toArrow()
+    known = _labelled(docs, labels, dictionary=False).select("text", "label").mapInArrow(partial(_features, dictionaries=dictionaries), "label int, features array<double>")
+    known = known.orderBy(F.xxhash64("features", "label")).limit(SAMPLE_TEXTS).toArrow()
     features = np.array(known.column("features").to_pylist(), float).reshape(-1, 3)
     model = fit_logistic(features, known.column("label").to_numpy().astype(float), penalty=0.01)
     rows = docs.select(*dict.fromkeys([*returned, "text"]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in returned)
-    return rows.mapInArrow(partial(_scores, dictionaries=dictionaries, model=model, returned=returned), f"{schema}, quality_score double")
+    return rows.mapInArrow(partial(_scores, dictionaries=dictionaries, model=model, returned=returned, name=name), f"{schema}, `{name}` double")

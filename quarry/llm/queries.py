@@ -80,7 +80,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document; a document's source is its owner."""
-    found = find_secrets(_table(spark, data_dir, "documents").withColumnRenamed("source", "owner"))
+    found = find_secrets(_table(spark, data_dir, "documents"), owner="source")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == BASE.index(kind))).cast("long").alias(f"n_{kind}")

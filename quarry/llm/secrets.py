@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import with_columns_once
+from quarry.llm.spans import matches
 from quarry.workspace import cut_lineage
 
 #: Kinds in the order in which spans at one place are listed, with pattern, value group and least length of the value.
@@ -26,23 +27,9 @@ _SPAN = "struct<start:int,kind:int,end:int,value:bigint>"
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """All matches of a pattern as (start, kind, end, value hash), with places in code points.
-
-    The pieces between matches and the matches themselves add up to the places.
-    """
-    pieces, whole = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    parts = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(whole)).alias("before"), whole.alias("match"), values.alias("value"))
-
-    def add(done: Column, part: Column) -> Column:
-        start = (done["at"] + F.length(part["before"])).cast("int")
-        end = (start + F.length(part["match"])).cast("int")
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(part["value"]).alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    empty = F.array().cast(f"array<{_SPAN}>")
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    """All matches of a pattern as (start, kind, end, value hash), with places in code points."""
+    long = F.filter(matches(text, pattern, group), lambda m: F.length(m["group"]) >= least)
+    return F.transform(long, lambda m: F.struct(m["start"], F.lit(kind).alias("kind"), m["end"], F.xxhash64(m["group"]).alias("value"))).cast(f"array<{_SPAN}>")
 
 
 def listed(spans: Column | str) -> Column:
@@ -51,25 +38,30 @@ def listed(spans: Column | str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, example_owners: int = 5) -> DataFrame:
-    """One row per row of `docs` (doc_id, owner, text): (doc_id, text_hash, base, spans, live).
+def find_secrets(docs: DataFrame, owner: str = "owner", repository: str | None = None, example_owners: int = 5) -> DataFrame:
+    """One row per row of `docs` (doc_id, text and the named columns): (doc_id, text_hash, base, spans, live).
 
     All three are arrays of (start, kind, end, value) ordered by start and kind, with
     `kind` an index into `PATTERNS` and places in code points, the end exclusive.
     `base` holds every match of the kinds in `BASE`; `live` those candidates of any
     kind whose value fewer than `example_owners` owners have; `spans` both together.
-    A live span of the last kind that overlaps a base span is left out. A null or
-    empty text has no spans; documents without an owner count as one owner. Rows with
-    equal ids are separate. Other columns are ignored.
+    Where documents name their repository, a value in at least twice as many
+    repositories is an example too, so copies under one owner are recognised. A live
+    span of the last kind that overlaps a base span is left out. A null or empty text has
+    no spans; documents without an owner count as one owner, and so do those without a
+    repository. Rows with equal ids are separate. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "owner", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    found = {kind: _spans(F.col("text"), i, *how) for i, (kind, how) in enumerate(PATTERNS.items())}
-    rows = cut_lineage(with_columns_once(rows, found).select("doc_id", "owner", "text_hash", F.concat(*(found_kind for found_kind in PATTERNS)).alias("all")))
-    values = rows.select(F.coalesce(F.col("owner").cast("string"), F.lit("")).alias("owner"), "text_hash", F.explode("all").alias("span"))
-    owners = values.select(F.col("span.value").alias("value"), "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
-    spans = values.select("text_hash", "span", F.col("span.value").alias("value")).distinct().join(owners, "value")
-    live = spans.filter(F.col("owners") < example_owners).groupBy("text_hash").agg(F.collect_list("span").alias("live"))
+    named = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("")) if column else F.lit("")
+    rows = docs.select("doc_id", named(owner).alias("owner"), named(repository).alias("repository"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    found = {f"of_{kind}": _spans(F.col("text"), i, *how) for i, (kind, how) in enumerate(PATTERNS.items())}
+    rows = cut_lineage(with_columns_once(rows, found).select("doc_id", "owner", "repository", "text_hash", F.concat(*found).alias("all")))
+    values = rows.select("owner", "repository", "text_hash", F.explode("all").alias("span"))
+    places = values.select(F.col("span.value").alias("value"), "owner", "repository").distinct().groupBy("value")
+    spread = places.agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
+    spans = values.select("text_hash", "span", F.col("span.value").alias("value")).distinct().join(spread, "value")
+    private = (F.col("owners") < example_owners) & (F.col("repositories") < 2 * example_owners)
+    live = spans.filter(private).groupBy("text_hash").agg(F.collect_list("span").alias("live"))
     base = F.array_sort(F.filter("all", lambda s: s["kind"] < len(BASE)))
     rows = rows.join(live, "text_hash", "left").select("doc_id", "text_hash", base.alias("base"), F.coalesce("live", F.array().cast(f"array<{_SPAN}>")).alias("live"))
     own = F.filter("live", lambda s: (s["kind"] < len(BASE)) | ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
@@ -88,9 +80,9 @@ def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     return F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
 
 
-def mask_secrets(docs: DataFrame, example_owners: int = 5) -> DataFrame:
-    """`docs` (doc_id, owner, text, ...) with every live secret in a text masked; all other texts stay as they are."""
-    live = find_secrets(docs, example_owners).filter(F.size("live") > 0).select(F.col("text_hash").alias("__hash"), F.col("live").alias("__live")).dropDuplicates(["__hash"])
+def mask_secrets(docs: DataFrame, owner: str = "owner", repository: str | None = None, example_owners: int = 5) -> DataFrame:
+    """`docs` (doc_id, text, the named columns, ...) with every live secret in a text masked; all other texts stay as they are."""
+    live = find_secrets(docs, owner, repository, example_owners).filter(F.size("live") > 0).select(F.col("text_hash").alias("__hash"), F.col("live").alias("__live")).dropDuplicates(["__hash"])
     found = docs.withColumn("__hash", F.xxhash64(F.coalesce("text", F.lit("")))).join(live, "__hash", "left")
     text = F.when(F.col("__live").isNotNull(), masked(F.col("text"), F.col("__live"))).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*docs.columns)

@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import with_columns_once
 
 
+def _address(url: Column) -> Column:
+    """In lower case, without scheme, user and a leading `www.`."""
+    return F.regexp_replace(F.lower(F.trim(url)), r"^([a-z][a-z0-9+.-]*://)?([^/?#@]*@)?(www\.)?", "")
+
+
 def active_intervals(updates: DataFrame) -> DataFrame:
     """(entry, since, until) from dated updates (entry, blocked, at); `until` is excluded, and null while still active.
 
     Of several updates of an entry at one time, blocking wins. Updates that change
-    nothing are skipped. Rows with a null are ignored.
+    nothing are skipped. Entries are compared as addresses: capitals, scheme, a leading
+    `www.` and closing slashes don't matter. Rows with a null or an empty entry are ignored.
     """
+    updates = updates.withColumn("entry", F.regexp_replace(_address(F.col("entry")), "/+$", "")).filter("entry <> ''")
     states = updates.dropna(subset=["entry", "blocked", "at"]).groupBy("entry", "at").agg(F.max("blocked").alias("blocked"))
     by_time = Window.partitionBy("entry").orderBy("at")
     changes = states.withColumn("before", F.coalesce(F.lag("blocked").over(by_time), F.lit(False))).filter("blocked <> before")
@@ -27,12 +34,13 @@ def active_intervals(updates: DataFrame) -> DataFrame:
 def covering_addresses(url: Column) -> Column:
     """The host with its parent domains, and the host with every prefix of the path, in lower case.
 
+    A bare ending such as `com`, which very many hosts share, is no parent domain.
     Scheme, user, port, query, fragment and a leading `www.` are left out.
     """
-    address = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://([^/?#@]*@)?(www\.)?", "")
+    address = _address(url)
     host = F.regexp_extract(address, r"^[^/:?#]*", 0)
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.filter(F.split(F.regexp_extract(address, r"^[^/?#]*/([^?#]*)", 1), "/"), lambda s: s != "")
     paths = F.transform(F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps))).otherwise(F.array().cast("array<int>")), lambda i: F.concat_ws("/", host, F.slice(steps, 1, i)))
     return F.array_distinct(F.concat(domains, paths))
