@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
-Every stage reads what the one before it wrote, so a failed run can go on from the
-last finished stage.
+Every stage reads what the one before it wrote, takes documents (doc_id, text, source,
+n_chars, ...) and, but for the last, returns all their columns, whatever their names. Ids
+may be null or repeated; texts may be null, empty or very long; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,24 +25,27 @@ LEAST_QUALITY = 0.5
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return score_quality(docs, quality_labels(spark, data_dir), docs.columns).filter(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+    """Documents that the quality classifier accepts; null and empty texts all share one score, repeated rows too."""
+    scored = score_quality(docs, quality_labels(spark, data_dir), docs.columns, name="__quality")
+    return scored.filter(F.col("__quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one with the smallest id; of repeated rows one stays, a null text per id."""
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item; texts decide, so repeated or null ids don't matter, and null texts stay."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = benchmark_overlaps(texts, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    marked = docs.withColumn("__text", F.xxhash64("text"))
+    return marked.join(leaks.select(F.col("doc_id").alias("__text")).distinct(), "__text", "left_anti").select(*docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with credentials that look live masked in their texts."""
-    masked = mask_secrets(docs.withColumn("owner", F.col("source"))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with credentials that look live masked in their texts; a document's source is its owner."""
+    masked = mask_secrets(docs, owner="source").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)
 
 
