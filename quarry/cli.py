@@ -58,6 +58,19 @@ def csv_group_mean(spark, a, mode):
     sinks.write_ranked(means, a.output, [F.col("group_key").asc()], mode, sep="\t")
 
 
+def csv_yearly_mean(spark, a, mode):
+    """Yearly mean of any column, over headed files whose columns stand in any order."""
+    means = generic.csv_yearly_mean(spark, a.input, a.date, a.value)
+    sinks.write_ranked(means, a.output, [F.col("year").asc()], mode, sep="\t")
+
+
+def load_trip_files(spark, a, mode):
+    """Load trip files, whose columns differ in number and order, into a typed table."""
+    trips, rejected = taxi.load_trip_files(spark, a.input)
+    sinks.write_table(trips, a.output, mode)
+    sinks.write_table(rejected, a.rejects, mode)
+
+
 def load_rating_files(spark, a, mode):
     """Load rating files, whose columns may stand in any order, into a typed table."""
     rows, rejected = ratings.load_rating_files(spark, a.input)
@@ -114,9 +127,7 @@ def yearly_mean_close(spark, a, mode):
 
 def load_price_files(spark, a, mode):
     rows, rejected = prices.split_price_lines(_numbered(spark, a.input))
-    latest = F.max_by(F.struct(*prices.PRICE_FIELDS, "volume"), "line_no")
-    table = rows.groupBy("ticker", "date").agg(latest.alias("r")).select("ticker", "date", "r.*")
-    sinks.write_table(table, a.output, mode)
+    sinks.write_table(prices.latest_prices(rows), a.output, mode)
     sinks.write_table(rejected, a.rejects, mode)
 
 
@@ -154,9 +165,12 @@ def rating_bands_from_partials(spark, a, mode):
 
 
 def validate_ratings(spark, a, mode):
-    valid, rejected = ratings.split_ratings(_ratings_csv(spark, a.input))
+    """Split ratings into valid and rejected rows; a row without a user or movie id is rejected too."""
+    rows = readers.read_csv(spark, a.input, schema=ratings.RATINGS_SCHEMA, titles={"rated_at": "timestamp"})
+    known = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    valid, rejected = ratings.split_ratings(rows.filter(known))
     sinks.write_table(valid, a.output, mode)
-    sinks.write_table(rejected, a.rejects, mode)
+    sinks.write_table(rejected.unionByName(rows.filter(~known).withColumn("reason", F.lit("bad_id"))), a.rejects, mode)
 
 
 def validate_taxi_trips(spark, a, mode):
@@ -228,8 +242,8 @@ COLLECTED_LOG_SCHEMA = "log_id bigint, server string, received_at timestamp_ntz,
 
 
 def hourly_taxi_totals(spark, a, mode):
-    trips = readers.read_csv(spark, a.input, schema=taxi.TRIP_SCHEMA)
-    out = taxi.hourly_taxi_totals(trips)
+    """Total amount per pickup hour, over trip files of any layout that have both columns."""
+    out = taxi.hourly_taxi_totals(taxi.load_trip_files(spark, a.input)[0].select(taxi.PICKUP, "total_amount"))
     sinks.write_records(out.coalesce(1).sortWithinPartitions("total", "hour"), a.output, mode, sep="\t")
 
 
@@ -240,6 +254,8 @@ JOBS = {
     "inverted_index": (inverted_index, ["input", "output"]),
     "index_text_folder": (index_text_folder, ["input", "lines", "output"]),
     "csv_group_mean": (csv_group_mean, ["input", "output"]),
+    "csv_yearly_mean": (csv_yearly_mean, ["input", "output"]),
+    "load_trip_files": (load_trip_files, ["input", "output", "rejects"]),
     "load_rating_files": (load_rating_files, ["input", "output", "rejects"]),
     "apply_log_delivery": (apply_log_delivery, ["input", "delivery", "report"]),
     "request_target_counts": (request_target_counts, ["input", "output"]),
@@ -286,6 +302,9 @@ def parser() -> argparse.ArgumentParser:
             s.add_argument("--key", default="passenger_count", help="column whose values make the groups")
             s.add_argument("--value", default="total_amount", help="column to average")
             s.add_argument("--sep", default=",", help="field separator")
+        if name == "csv_yearly_mean":
+            s.add_argument("--date", default="Date", help="column with the dates, YYYY-MM-DD")
+            s.add_argument("--value", default="Close", help="column to average")
         if name == "yearly_mean_close":
             s.add_argument("--fail-on-malformed", action="store_true")
         if name.startswith("stream_"):

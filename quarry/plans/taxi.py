@@ -11,16 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quarry.functions.columns import ntz, ntz_seconds_between, time_slot
-from quarry.functions.fields import hour_of
+from quarry.functions.columns import ntz, ntz_seconds_between, time_slot, with_columns_once
+from quarry.functions.fields import NUMBER, hour_of, parse_as, parse_decimal
 from quarry.operators.aggregate import sum_by
 from quarry.operators.rank import sort_by_measure, top_k
-from quarry.sources.readers import read_table
+from quarry.sources.readers import read_table, read_titled_fields
 
 # First instant of the month studied and of the month after it.
 MONTH_START = "2019-03-01 00:00:00"
 MONTH_END = "2019-04-01 00:00:00"
+#: A wall-clock time in a trip file.
+WALL_CLOCK = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?\z"
 TRIP_COLUMNS = [
     "vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
     "ratecode_id", "store_and_fwd_flag", "pu_location_id", "do_location_id", "payment_type", "fare_amount",
@@ -71,6 +74,33 @@ def validate_taxi_trips(trips: DataFrame) -> DataFrame:
     return valid_trips(trips).select(*TRIP_COLUMNS)
 
 
+def load_trip_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """(trips, rejected) of comma-separated trip files whose columns differ in number and order.
+
+    Fields are found by their titles in the header of their own file. Only the pickup time
+    and the total must be there; other missing columns, and empty fields, are NULL. A line
+    without a total, or with a field that is no value of its column's type, is rejected
+    with file_name, value and the first such column as reason.
+    """
+    required = [PICKUP, "total_amount"]
+    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(TRIP_SCHEMA)}
+    fields = read_titled_fields(spark, path, required, optional=[c for c in types if c not in required])
+    written = {name: F.nullif(F.trim(name), F.lit("")) for name in types}
+
+    def parsed(name: str) -> Column:
+        text = written[name]
+        if types[name] == "double":
+            return parse_decimal(text, NUMBER)
+        return F.when(text.rlike(WALL_CLOCK), text.try_cast("timestamp_ntz")) if types[name] == "timestamp_ntz" else parse_as(text, types[name])
+
+    given = {f"{name}_given": written[name].isNotNull() for name in types}
+    rows = with_columns_once(fields.select("file_name", "value", *(c.alias(n) for n, c in given.items()), *(parsed(n).alias(f"{n}_value") for n in types)), {"checked": F.lit(True)})
+    wrong = [F.when(F.col(f"{n}_given") & F.col(f"{n}_value").isNull(), f"bad_{n}") for n in types]
+    rows = rows.withColumn("reason", F.coalesce(F.when(~F.col("total_amount_given"), "no_total_amount"), *wrong))
+    trips = rows.filter("reason is null").select(*(F.col(f"{n}_value").alias(n) for n in types))
+    return trips, rows.filter("reason is not null").select("file_name", "value", "reason")
+
+
 def hourly_taxi_totals(trips: DataFrame) -> DataFrame:
     """(hour, total): amount per pickup hour over all rows with a pickup, by ascending total.
 

@@ -7,9 +7,11 @@ of its files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.fields import parse_as, split_fields, split_quoted
 from quarry.operators.sequence import running_offsets
@@ -98,7 +100,7 @@ def read_csv(
     With a schema, each column is found by its title in the header, where case,
     spaces and underscores don't matter; `titles` gives another title for a column. A
     missing column is an error, and other columns are skipped. All files of one call
-    must share one header. Without a header, columns follow the schema's order.
+    must share one header; a file with another one is an error (`read_titled_fields` takes any). Without a header, columns follow the schema's order.
     Without a schema, types are inferred in an extra pass over the data.
     """
     reader = spark.read.options(header=str(header).lower(), sep=sep, **EXACT_CSV)
@@ -111,7 +113,8 @@ def read_csv(
         return title.replace("_", "").replace(" ", "").lower()
 
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    raw = reader.csv(path)
+    header_of_first = StructType([StructField(title, StringType()) for title in reader.csv(path).columns])
+    raw = reader.option("enforceSchema", "false").schema(header_of_first).csv(path)
     found = {plain(title): title for title in raw.columns}
     titled = {f.name: found.get(plain(f.name)) or found.get(plain((titles or {}).get(f.name, f.name))) for f in fields}
     if missing := [name for name, title in titled.items() if not title]:
@@ -119,11 +122,16 @@ def read_csv(
     return raw.select(*(raw[f"`{titled[f.name]}`"].try_cast(f.dataType).alias(f.name) for f in fields))
 
 
-def read_titled_fields(spark: SparkSession, path: str | list[str], titles: list[str], sep: str = ",") -> DataFrame:
-    """(file_name, value, *titles) of headed files whose columns may stand in another order in each file.
+#: Headers of so many files are copied to every task; more are joined by file name.
+MOST_COPIED_HEADERS = 100_000
+
+
+def read_titled_fields(spark: SparkSession, path: str | list[str], titles: list[str], sep: str = ",", optional: Sequence[str] = ()) -> DataFrame:
+    """(file_name, value, *titles, *optional) of headed files whose columns may stand in another order in each file.
 
     Every field is text, found by its title in the header of its own file; a missing one
-    is NULL. A file without one of the titles raises an error that names both. Lines that
+    is NULL. A file without one of the titles raises an error that names both; one without
+    an `optional` title has NULL there. Lines that
     equal their file's header, and empty ones, are skipped. Fields may be quoted, but
     hold no line breaks.
     """
@@ -138,10 +146,13 @@ def read_titled_fields(spark: SparkSession, path: str | list[str], titles: list[
         missing = F.raise_error(F.concat(F.lit(f"no column {title} in "), F.col("file_name")))
         return F.when(at > 0, at - 1).otherwise(missing.cast("bigint")).cast("int")
 
-    headers = headers.select("file_name", "header", F.array(*map(place, titles)).alias("places"))
+    places = [*map(place, titles), *((F.nullif(F.array_position(found, t), F.lit(0)) - 1).cast("int") for t in optional)]
+    headers = headers.select("file_name", "header", F.array(*places).alias("places"))
+    if headers.count() <= MOST_COPIED_HEADERS:
+        headers = F.broadcast(headers)
     rows = lines.join(headers, "file_name").filter((F.col("value") != F.col("header")) & (F.col("value") != ""))
     rows = rows.select("file_name", "value", "places", split_quoted("value", sep).alias("fields"))
-    return rows.select("file_name", "value", *(F.get("fields", F.get("places", i)).alias(title) for i, title in enumerate(titles)))
+    return rows.select("file_name", "value", *(F.get("fields", F.get("places", i)).alias(title) for i, title in enumerate([*titles, *optional])))
 
 
 def read_positional(spark: SparkSession, path: str | list[str], sep: str, fields: dict[str, tuple[int, str]]) -> DataFrame:
