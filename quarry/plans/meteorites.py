@@ -21,12 +21,16 @@ from quarry.functions.fields import parse_decimal, parse_long, split_quoted
 from quarry.functions.text import drop_trailing_cr, is_blank, strip_white_space
 from quarry.operators.rank import top_k_per_group
 from quarry.sources.readers import read_table
+from quarry.workspace import cut_lineage
 
 HEADER_PREFIX = "name;id;"
 FIELDS = ["name", "id", "nametype", "recclass", "mass", "fall", "year", "reclat", "reclong", "geolocation"]
 # A year written YYYY, or as MM/DD/YYYY hh:mm:ss AM|PM.
 YEAR_PATTERN = r"^(\d{4})$|^\d{2}/\d{2}/(\d{4}) \d{2}:\d{2}:\d{2} (AM|PM)$"
 LAST_YEAR = 2025
+EARTH_KM = 6371.0
+#: Sides of the cubes in which neighbours are searched, in radii of the globe; the last holds all of it.
+CUBE_SIDES = [2.0**-n for n in (12, 10, 8, 6, 4, 2, 0)] + [2.0]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +158,56 @@ def meteorite_grid_counts(rows: DataFrame, cell_degrees: int = 10) -> DataFrame:
     )
 
 
+def _places_nearby(places: DataFrame) -> DataFrame:
+    """(class, lat, lon, other, km): for each of the distinct `places` (class, lat, lon, first) the nearest other one of its class.
+
+    Places are laid into cubes around the globe. Those without a neighbour within a
+    cube's side are searched again in larger cubes. They lie so far apart that only a few
+    of them can meet any other place, so the work grows with the number of places.
+    """
+    lat, lon = F.radians("lat"), F.radians("lon")
+    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    places = cut_lineage(places.select("*", *(value.alias(name) for name, value in point.items())))
+    left, found = places, None
+    for side in CUBE_SIDES:
+        cubes = [F.floor(F.col(axis) / side).cast("int") for axis in point]
+        around = [cube + (F.col("nth") / 3**i).cast("int") % 3 - 1 for i, cube in enumerate(cubes)]
+        asked = left.select("class", F.col("lat").alias("from_lat"), F.col("lon").alias("from_lon"), *point, F.explode(F.sequence(F.lit(0), F.lit(26))).alias("nth"))
+        asked = asked.select("class", "from_lat", "from_lon", F.array(*around).alias("cube"))
+        near = asked.join(places.select("class", "lat", "lon", "first", F.array(*cubes).alias("cube")), ["class", "cube"]).filter("lat <> from_lat or lon <> from_lon")
+        a, b = F.radians("from_lat"), F.radians("lat")
+        half = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin(F.radians(F.col("lon") - F.col("from_lon")) / 2) ** 2
+        chord = 2 * F.sqrt(F.least(half, F.lit(1.0)))
+        best = near.groupBy("class", F.col("from_lat").alias("lat"), F.col("from_lon").alias("lon")).agg(F.min(F.struct(chord.alias("chord"), "first")).alias("best"))
+        best = cut_lineage(best.filter(F.col("best.chord") <= side))
+        found = best if found is None else found.union(best)
+        left = cut_lineage(left.join(best, ["class", "lat", "lon"], "left_anti"))
+        if left.isEmpty():
+            break
+    return found.select("class", "lat", "lon", F.col("best.first").alias("other"), (2 * EARTH_KM * F.asin(F.least(F.col("best.chord") / 2, F.lit(1.0)))).alias("km"))
+
+
+def nearest_same_class(rows: DataFrame) -> DataFrame:
+    """(file_name, line_no, class, near_file, near_line, distance_km): for each specimen the nearest other one of its class.
+
+    Distances are those on a globe, so neighbours may lie across the date line or a
+    pole. Rows without a usable place or class are left out, and so is a class's only specimen.
+    """
+    line = F.struct("file_name", "line_no")
+    located = _located(rows).select(_class().alias("class"), F.col("reclat").alias("lat"), F.col("reclong").alias("lon"), line.alias("line")).filter("class is not null")
+    # Adding zero makes -0.0 and 0.0 one place.
+    located = located.withColumns({"lat": F.col("lat") + 0.0, "lon": F.col("lon") + 0.0})
+    places = cut_lineage(located.groupBy("class", "lat", "lon").agg(F.min("line").alias("first"), F.max("line").alias("last")))
+    alone = places.filter("first = last").select("class", "lat", "lon", "first")
+    nearby = _places_nearby(places.select("class", "lat", "lon", "first"))
+    known = located.join(places, ["class", "lat", "lon"]).join(nearby.join(alone.drop("first"), ["class", "lat", "lon"], "left_semi"), ["class", "lat", "lon"], "left")
+    same_place = F.when(F.col("first") != F.col("last"), F.when(F.col("line") == F.col("first"), F.col("last")).otherwise(F.col("first")))
+    out = known.select("line", "class", F.coalesce(same_place, "other").alias("near"), F.when(same_place.isNotNull(), F.lit(0.0)).otherwise(F.col("km")).alias("distance_km"))
+    return out.filter("near is not null").select(
+        "line.file_name", "line.line_no", "class", F.col("near.file_name").alias("near_file"), F.col("near.line_no").alias("near_line"), "distance_km"
+    )
+
+
 def meteorite_location_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """Group find locations into k clusters with k-means on points of the unit sphere.
 
@@ -210,5 +264,9 @@ def run_meteorite_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return meteorite_grid_counts(_rows(spark, data_dir))
 
 
+def run_nearest_same_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest_same_class(_rows(spark, data_dir))
+
+
 def run_meteorite_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return meteorite_location_clusters(_rows(spark, data_dir))
