@@ -186,8 +186,8 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
     return ends.filter("first <> last").select("sketch", "node").distinct()
 
 
-def _candidates(shared: DataFrame, samples: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) to compare among `shared` (sketch, node, weight, n_words, smallest): each text with the next and with the heaviest of a sketch.
+def _candidates(shared: DataFrame, samples: DataFrame, threshold: float, others: list[str]) -> DataFrame:
+    """Pairs (a, b) to compare among `shared` (sketch, node, weight, n_words, smallest): each text with the `others` of a sketch, "heaviest" or "next".
 
     The heavier text comes first, so that the pairs of the centre of a large group are
     spread by their second text.
@@ -195,7 +195,7 @@ def _candidates(shared: DataFrame, samples: DataFrame, threshold: float) -> Data
     rows = shared.withColumn("own", F.struct("weight", "node", "n_words"))
     whole = Window.partitionBy("sketch")
     rows = rows.select("own", F.max("own").over(whole).alias("heaviest"), F.lag("own").over(whole.orderBy("smallest", "n_words", "node")).alias("next"))
-    pairs = rows.select("own", F.explode(F.array("heaviest", "next")).alias("other")).filter("own.node <> other.node")
+    pairs = rows.select("own", F.explode(F.array(*others)).alias("other")).filter("own.node <> other.node")
     pairs = pairs.select(F.greatest("own", "other").alias("a"), F.least("own", "other").alias("b"))
     longer, shorter = F.greatest("a.n_words", "b.n_words"), F.least("a.n_words", "b.n_words")
     pairs = pairs.filter(shorter >= threshold * longer - 1e-9).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), shorter.alias("n_words")).distinct()
@@ -207,8 +207,9 @@ def _candidates(shared: DataFrame, samples: DataFrame, threshold: float) -> Data
 def _classes(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """(node, root) of all `texts` (node, text) with a near copy, from their `shared` sketches (sketch, node).
 
-    Classes found in one pass go on as their heaviest text in each sketch, as long as
-    a sketch that saw texts join still holds several classes.
+    The first pass compares texts with the heaviest of each sketch only, which joins most
+    copies. Classes found in one pass go on as their heaviest text in each sketch. From the
+    second pass on, a sketch is done when it holds one class or saw no texts join.
     """
     samples = texts.mapInArrow(_sample_rows, "node long, n_words int, sample array<int>").dropDuplicates(["node"])
     samples = cut_lineage(samples.join(shared.select("node").distinct(), "node", "left_semi"))
@@ -217,20 +218,21 @@ def _classes(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     sized = shared.select("*", F.count("*").over(Window.partitionBy("sketch")).alias("size"))
     weights = sized.groupBy("node").agg(F.sum("size").alias("weight"))
     open_rows = cut_lineage(shared.join(weights, "node").join(samples, "node").select("sketch", "node", "weight", "n_words", smallest))
-    links = None
+    links, others = None, ["heaviest"]
     while True:
-        pairs = cut_lineage(_candidates(open_rows, samples, threshold))
+        pairs = cut_lineage(_candidates(open_rows, samples, threshold, others))
         found = cut_lineage(_verified(pairs, texts, threshold))
-        if found.isEmpty():
-            return components(links if links is not None else found)
-        links = found if links is None else links.union(found)
+        if links is not None and found.isEmpty():
+            return components(links)
+        going_on = F.lit(links is None) | (F.col("classes") < F.col("texts"))
+        links, others = found if links is None else links.union(found), ["heaviest", "next"]
         classes = cut_lineage(components(links))
         named = open_rows.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
         by_class = Window.partitionBy("sketch", "class").orderBy(F.desc("weight"), F.desc("node"))
         in_sketch = Window.partitionBy("sketch")
         ranked = named.withColumn("nth", F.row_number().over(by_class))
         ranked = ranked.select("*", F.count("*").over(in_sketch).alias("texts"), F.count_if(F.col("nth") == 1).over(in_sketch).alias("classes"))
-        open_rows = cut_lineage(ranked.filter("nth = 1 and 1 < classes and classes < texts").select(open_rows.columns))
+        open_rows = cut_lineage(ranked.filter((F.col("nth") == 1) & (F.col("classes") > 1) & going_on).select(open_rows.columns))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
