@@ -184,58 +184,56 @@ def dedupe_access_log(spark, a, mode):
     sinks.write_table(weblog.dedupe_access_log(spark.read.parquet(a.input)), a.output, mode)
 
 
+def _add_batch(table, batch_id, rows):
+    added = table.append(batch_id, rows)
+    table.compact()
+    print("applied" if added else f"batch {batch_id} was applied before; nothing changed")
+
+
 def upsert_latest_ratings(spark, a, mode):
     """Merge one batch of ratings into the keyed table of current ratings."""
-    from quarry.sources.snapshots import SnapshotTable
-
-    batch = _ratings_csv(spark, a.input)
-    applied = SnapshotTable(spark, a.table).apply(a.batch_id, lambda current: ratings.upsert_latest_ratings(current, batch))
-    print("applied" if applied else f"batch {a.batch_id} was applied before; nothing changed")
+    _add_batch(ratings.current_ratings_table(spark, a.table), a.batch_id, _ratings_csv(spark, a.input))
 
 
 def merge_rating_summary(spark, a, mode):
     """Merge the per-movie (mean, n) summary of one rating batch into the stored summary."""
-    from quarry.sources.snapshots import SnapshotTable
-
-    batch = _ratings_csv(spark, a.input)
-    applied = SnapshotTable(spark, a.table).apply(a.batch_id, lambda current: ratings.merge_movie_rating_summary(current, batch))
-    print("applied" if applied else f"batch {a.batch_id} was applied before; nothing changed")
+    _add_batch(ratings.rating_summary_table(spark, a.table), a.batch_id, ratings.movie_mean_ratings(_ratings_csv(spark, a.input)))
 
 
-def _stream(spark, a, build, schema):
+def _stream(spark, a, build, schema, key):
     from quarry.streaming.sink import run_available
 
     src = spark.readStream.option("maxFilesPerTrigger", a.max_files)
     stream = src.text(a.input) if schema is None else src.schema(schema).parquet(a.input)
-    run_available(build(stream), a.output, a.checkpoint)
+    run_available(build(stream), a.output, a.checkpoint, [key])
 
 
 def stream_word_count(spark, a, mode):
     """Count words of new text files in a folder; a restart resumes where it stopped."""
     from quarry.streaming import jobs
 
-    _stream(spark, a, jobs.word_counts, None)
+    _stream(spark, a, jobs.word_counts, None, "word")
 
 
 def stream_url_counts(spark, a, mode):
     """Count URLs of newly collected log-line tables, each log_id once."""
     from quarry.streaming import jobs
 
-    _stream(spark, a, jobs.url_counts, COLLECTED_LOG_SCHEMA)
+    _stream(spark, a, jobs.url_counts, COLLECTED_LOG_SCHEMA, "url")
 
 
 def stream_requests_per_minute(spark, a, mode):
     """Requests per minute of log time over newly collected log-line tables."""
     from quarry.streaming import jobs
 
-    _stream(spark, a, jobs.requests_per_minute, COLLECTED_LOG_SCHEMA)
+    _stream(spark, a, jobs.requests_per_minute, COLLECTED_LOG_SCHEMA, "window_start")
 
 
 def stream_taxi_revenue(spark, a, mode):
     """Trips and revenue per 15-minute pickup window over new trip tables."""
     from quarry.streaming import jobs
 
-    _stream(spark, a, jobs.taxi_revenue_windows, taxi.TRIP_SCHEMA)
+    _stream(spark, a, jobs.taxi_revenue_windows, taxi.TRIP_SCHEMA, "window_start")
 
 
 COLLECTED_LOG_SCHEMA = "log_id bigint, server string, received_at timestamp_ntz, value string"

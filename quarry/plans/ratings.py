@@ -25,6 +25,7 @@ from quarry.functions.fields import NUMBER, band, parse_decimal, parse_long, utc
 from quarry.functions.text import collapse_white_space, strip_white_space
 from quarry.operators.aggregate import mean_by, merge_means
 from quarry.operators.rank import top_k, top_k_per_group
+from quarry.sources.merged import MergedTable
 from quarry.sources.readers import read_table, read_titled_fields
 
 # Rating band edges and labels: right-closed bins over the 0..5 scale.
@@ -227,25 +228,18 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of ratings into the current table of latest ratings.
+def current_ratings_table(spark: SparkSession, root: str) -> MergedTable:
+    """The stored table of each user's current rating of each movie; batches are rating rows.
 
-    New pairs are inserted; a stored pair changes only for a newer row
-    (larger rated_at, then larger rating). Applying a batch twice, or batches
-    in any order or split, gives the same table.
+    A stored pair changes only for a newer row (larger rated_at, then larger rating), so
+    batches in any order or split give the same table.
     """
-    incoming = latest_ratings(batch)
-    if current is None:
-        return incoming
-    return latest_ratings(current.select(*incoming.columns).unionByName(incoming))
+    return MergedTable(spark, root, latest_ratings)
 
 
-def merge_movie_rating_summary(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge the (movie_id, mean, n) summary of a rating batch into the stored summary."""
-    summary = movie_mean_ratings(batch)
-    if current is None:
-        return summary
-    return merge_means(current.select("movie_id", "mean", "n").unionByName(summary), "movie_id")
+def rating_summary_table(spark: SparkSession, root: str) -> MergedTable:
+    """The stored (movie_id, mean, n) of all ratings; batches are `movie_mean_ratings` of new ratings."""
+    return MergedTable(spark, root, lambda summaries: merge_means(summaries, "movie_id"))
 
 
 def run_validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +283,7 @@ def run_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_latest_ratings(None, _ratings(spark, data_dir))
+    return latest_ratings(_ratings(spark, data_dir))
 
 
 # --- SQL of the same results, for DuckDB over the same tables ------------------------------

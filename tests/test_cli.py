@@ -93,11 +93,11 @@ def test_batches_merge_once_in_any_order(spark, tmp_dir):
         table = f"{tmp_dir}/latest-{order[0]}"
         for b in order:
             cli.main(["upsert_latest_ratings", f"{tmp_dir}/{b}", table, b])
-        from quarry.sources.snapshots import SnapshotTable
+        from quarry.plans.ratings import current_ratings_table
 
-        current = SnapshotTable(spark, table).current()
-        assert {tuple(r) for r in current.collect()} == {(1, 1, 2.0, 20), (1, 2, 4.0, 10)}
-        assert SnapshotTable(spark, table).applied() == {"b1", "b2"}
+        stored = current_ratings_table(spark, table)
+        assert {tuple(r) for r in stored.current().collect()} == {(1, 1, 2.0, 20), (1, 2, 4.0, 10)}
+        assert stored.applied() == {"b1", "b2"}
 
 
 def test_stream_word_count_resumes(spark, tmp_dir):

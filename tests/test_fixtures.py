@@ -195,16 +195,15 @@ def test_rating_jobs(spark):
     assert reasons == {6: "out_of_range", 7: "out_of_range", 8: "out_of_range", 9: "null", 10: "not_finite"}
 
 
-def test_latest_ratings_merge_in_any_order(spark):
+def test_latest_ratings_merge_in_any_order(spark, tmp_dir):
     schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
     a = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10)], schema)
     b = spark.createDataFrame([(1, 1, 2.0, 20), (1, 2, 5.0, 5), (1, 1, 3.25, 30)], schema)
-    one = ratings.upsert_latest_ratings(ratings.upsert_latest_ratings(None, a), b)
-    two = ratings.upsert_latest_ratings(ratings.upsert_latest_ratings(None, b), a)
-    again = ratings.upsert_latest_ratings(one, b)
-    want = {(1, 1, 2.0, 20), (1, 2, 4.0, 10)}
-    for df in (one, two, again):
-        assert {tuple(x) for x in df.collect()} == want
+    for order in ("ab", "ba", "abab"):
+        table = ratings.current_ratings_table(spark, f"{tmp_dir}/{order}")
+        for n, name in enumerate(order):
+            table.append(str(n), {"a": a, "b": b}[name])
+        assert {tuple(x) for x in table.current().collect()} == {(1, 1, 2.0, 20), (1, 2, 4.0, 10)}
 
 
 METEORITES = [
