@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -200,6 +200,28 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     )
 
 
+def tag_opinions(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(tag, n, n_rated, mean_rating): how the authors of each tag rated the movie by the time they wrote it.
+
+    The rating in force is the author's last valid one of that movie, up to the same
+    second. Ratings and tags of one user and movie are put in order together, so a very
+    active user is spread over many tasks.
+    """
+    moment = ["user_id", "movie_id", "at"]
+    held = valid_ratings(ratings).withColumnRenamed("rated_at", "at").dropna(subset=moment).groupBy(*moment).agg(F.max("rating").alias("rating"))
+    written = tags.select("user_id", "movie_id", F.col("tagged_at").alias("at"), normalise_tag().alias("tag")).filter("tag <> ''")
+    written = written.groupBy(*moment, "tag").agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("user_id", "movie_id").orderBy("at")
+    in_force = F.last("rating", ignorenulls=True).over(so_far).alias("rating")
+    rated = held.unionByName(written, allowMissingColumns=True).select("tag", "n", in_force).filter("tag is not null")
+    n_rated = F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col("n"))), F.lit(0))
+    return rated.groupBy("tag").agg(F.sum("n").alias("n"), n_rated.alias("n_rated"), F.try_divide(F.sum(F.col("rating") * F.col("n")), n_rated).alias("mean_rating"))
+
+
+def run_tag_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tag_opinions(read_table(spark, data_dir, "movie_tags"), _ratings(spark, data_dir))
+
+
 def load_rating_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected) of rating files with the columns userId, movieId, rating and timestamp in any order.
 

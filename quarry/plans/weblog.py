@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import ntz_seconds_between, time_slot, with_columns_once
@@ -211,6 +211,19 @@ def daily_unique_clients(logs: DataFrame) -> DataFrame:
     return per_client.groupBy("day").agg(F.count(F.lit(1)).alias("clients"), F.sum("n").cast("bigint").alias("n"))
 
 
+def client_retention(logs: DataFrame) -> DataFrame:
+    """(first_day, days_later, clients, share): how many of the clients first seen on a day come back on each later day."""
+    active = parse_access_log(logs).select("client", F.to_date("ts").alias("day")).distinct()
+    since = active.select(F.min("day").over(Window.partitionBy("client")).alias("first_day"), "day")
+    counts = since.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("clients"))
+    # All clients of a first day are there on that day itself.
+    return counts.withColumn("share", F.col("clients") / F.max("clients").over(Window.partitionBy("first_day")))
+
+
+def run_client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return client_retention(_logs(spark, data_dir))
+
+
 def approx_daily_unique_clients(logs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct clients per UTC day from one HyperLogLog sketch per day.
 
@@ -462,6 +475,14 @@ SELECT CAST(ts AS DATE) AS day, count(DISTINCT client)::BIGINT AS clients, count
 FROM {_SQL_REQUESTS} GROUP BY 1
 """
 
+CLIENT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT client, ts::DATE AS day FROM {_SQL_REQUESTS}),
+f AS (SELECT client, min(day) AS first_day FROM a GROUP BY 1),
+t AS (SELECT first_day, count(*) AS n FROM f GROUP BY 1)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*)::BIGINT AS clients, count(*) / any_value(t.n) AS share
+FROM a JOIN f USING (client) JOIN t USING (first_day) GROUP BY 1, 2
+"""
+
 REFERRER_HOST_COUNTS_SQL = f"""
 SELECT host, count(*)::BIGINT AS n, count(DISTINCT client)::BIGINT AS clients FROM (
   SELECT translate(regexp_extract(referrer, '://([^/?#:]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
