@@ -193,3 +193,24 @@ def test_estimates_hold_at_larger_scale(spark, data_dir_sf01):
     assert all(w in top for w, c in counts.items() if c >= 0.01 * total)
     row = text.approx_distinct_words(lines).first()
     assert row.tokens == total and abs(row.distinct_words - len(counts)) <= 0.02 * len(counts)
+
+
+def test_median_close_is_near_the_middle_rank(spark, sf001):
+    typed = prices.load_price_files(spark.read.parquet(f"{sf001}/price_lines.parquet"))
+    closes = collections.defaultdict(list)
+    for r in typed.select("ticker", "date", "close").collect():
+        closes[r.ticker, r.date.year].append(r.close)
+    found = {(r.ticker, r.year): r for r in prices.approx_median_close(typed).collect()}
+    assert found.keys() == closes.keys()
+    assert all(found[k].n == len(v) and _rank_ok(v, 0.5, found[k].median_close) for k, v in closes.items())
+
+
+def test_grid_cells_hold_the_count_and_mass_of_their_specimens(spark, sf001):
+    rows = meteorites.split_meteorite_lines(spark.read.parquet(f"{sf001}/meteorite_lines.parquet"))[0]
+    cells = collections.defaultdict(list)
+    for r in rows.select("reclat", "reclong", "mass_g").collect():
+        if None not in (r.reclat, r.reclong) and (r.reclat, r.reclong) != (0, 0) and abs(r.reclat) <= 90 and abs(r.reclong) <= 180:
+            cells[r.reclat // 10 * 10, r.reclong // 10 * 10].append(r.mass_g or 0.0)
+    found = {(r.lat_cell, r.lon_cell): r for r in meteorites.meteorite_grid_counts(rows).collect()}
+    assert found.keys() == cells.keys()
+    assert all(found[k].n == len(v) and math.isclose(found[k].total_mass, math.fsum(v), rel_tol=1e-9) for k, v in cells.items())
