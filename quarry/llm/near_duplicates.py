@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
+from quarry.llm.components import components, joined_components
 from quarry.llm.words import Words, mix, runs, slices, split_at_white_space, split_words
 from quarry.workspace import cut_lineage
 
@@ -218,15 +218,14 @@ def _classes(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     sized = shared.select("*", F.count("*").over(Window.partitionBy("sketch")).alias("size"))
     weights = sized.groupBy("node").agg(F.sum("size").alias("weight"))
     open_rows = cut_lineage(shared.join(weights, "node").join(samples, "node").select("sketch", "node", "weight", "n_words", smallest))
-    links, others = None, ["heaviest"]
+    classes, others = None, ["heaviest"]
     while True:
         pairs = cut_lineage(_candidates(open_rows, samples, threshold, others))
         found = cut_lineage(_verified(pairs, texts, threshold))
-        if links is not None and found.isEmpty():
-            return components(links)
-        going_on = F.lit(links is None) | (F.col("classes") < F.col("texts"))
-        links, others = found if links is None else links.union(found), ["heaviest", "next"]
-        classes = cut_lineage(components(links))
+        if classes is not None and found.isEmpty():
+            return classes
+        going_on = F.lit(classes is None) | (F.col("classes") < F.col("texts"))
+        classes, others = cut_lineage(components(found) if classes is None else joined_components(classes, found)), ["heaviest", "next"]
         named = open_rows.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
         by_class = Window.partitionBy("sketch", "class").orderBy(F.desc("weight"), F.desc("node"))
         in_sketch = Window.partitionBy("sketch")
