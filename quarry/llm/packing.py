@@ -168,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, g
         n = 0
         end = np.array([END_ID], np.uint16 if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", 2 << 20):
                 tokens, bounds = tokenizer.encode(part.column("text"))
                 tokens = tokens.astype(end.dtype)
                 for doc_id, a, b in zip(part.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
