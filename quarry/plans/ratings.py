@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -428,15 +430,76 @@ def run_rating_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_predictor(_ratings(spark, data_dir), model_path=scratch_path(spark, "rating-model"))
 
 
+def _best_in_block(block: pa.Table, k: int) -> pa.Table:
+    """The `k` best unrated movies of a block for each of its users; equal scores go to the smaller movie_id.
+
+    One row holds the users and their factors, one the movies and theirs, one the rated pairs, which have no factors.
+    """
+    parts = {}
+    for row in range(block.num_rows):
+        users, movies, features = (x.values.to_numpy() if (x := block[c][row]).is_valid else None for c in ("user_ids", "movie_ids", "features"))
+        if features is None:
+            parts["rated"] = users, movies
+        else:
+            ids = movies if users is None else users
+            order = np.argsort(ids)
+            parts["movies" if users is None else "users"] = ids[order], features.reshape(len(ids), -1)[order]
+    found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+    if "users" in parts and "movies" in parts:
+        (user_ids, tastes), (movie_ids, traits) = parts["users"], parts["movies"]
+        rated_user, rated_movie = map(np.searchsorted, (user_ids, movie_ids), parts.get("rated", ([], [])))
+        order = np.argsort(rated_user)
+        rated_user, rated_movie = rated_user[order], rated_movie[order]
+        for first in range(0, len(user_ids), 256):
+            scores = tastes[first : first + 256] @ traits.T
+            own = slice(*np.searchsorted(rated_user, [first, first + 256]))
+            scores[rated_user[own] - first, rated_movie[own]] = -np.inf
+            kth = np.partition(scores, -k, axis=1)[:, -k, None] if len(movie_ids) > k else -np.inf
+            u, m = np.nonzero((scores >= kth) & (scores > -np.inf))
+            order = np.lexsort((m, -scores[u, m], u))
+            u, m = u[order], m[order]
+            best = np.arange(len(u)) - np.searchsorted(u, u) < k
+            u, m = u[best], m[best]
+            found.append((user_ids[first + u], movie_ids[m], scores[u, m].astype("float64")))
+    return pa.table([np.concatenate(x) for x in zip(*found)], ["user_id", "movie_id", "score"])
+
+
+def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int, user_block: int = 2048, movie_block: int = 16384) -> DataFrame:
+    """(user_id, rank, movie_id, score): the `k` movies with the highest scores that a user has not rated.
+
+    `users` and `movies` hold the factors of a model as (id, features), `rated` pairs of
+    (user_id, movie_id) of them. Every user meets every movie, in blocks of about `user_block`
+    by `movie_block`. A block leaves at most `k` movies for each user, however many they rated.
+    """
+    user_blocks = max(1, -(-users.count() // user_block))
+    movie_blocks = max(1, -(-movies.count() // movie_block))
+    part = lambda c, n: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    ids = lambda c: F.col(c).cast("array<long>")
+    none = F.lit(None).cast("array<long>")
+    factors = F.collect_list(F.struct("id", "features")).alias("x")
+    u = users.groupBy(part("id", user_blocks).alias("user_part")).agg(factors).select(
+        "user_part", every(movie_blocks).alias("movie_part"), ids("x.id").alias("user_ids"), none.alias("movie_ids"), F.flatten("x.features").alias("features")
+    )
+    m = movies.groupBy(part("id", movie_blocks).alias("movie_part")).agg(factors).select(
+        every(user_blocks).alias("user_part"), "movie_part", none.alias("user_ids"), ids("x.id").alias("movie_ids"), F.flatten("x.features").alias("features")
+    )
+    pairs = rated.groupBy(part("user_id", user_blocks).alias("user_part"), part("movie_id", movie_blocks).alias("movie_part"))
+    r = pairs.agg(F.collect_list(F.struct("user_id", "movie_id")).alias("x")).select(
+        "user_part", "movie_part", ids("x.user_id").alias("user_ids"), ids("x.movie_id").alias("movie_ids"), F.lit(None).cast("array<float>").alias("features")
+    )
+    # So many parts, because blocks are small as data but long to score.
+    blocks = u.unionByName(m).unionByName(r).repartition(user_blocks * movie_blocks, "user_part", "movie_part")
+    found = blocks.groupBy("user_part", "movie_part").applyInArrow(lambda block: _best_in_block(block, k), "user_id long, movie_id long, score double")
+    best = top_k_per_group(found, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], k)
+    return best.select("user_id", "rank", "movie_id", "score")
+
+
 def movie_recommendations(ratings: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, seed: int = 3) -> DataFrame:
     """(user_id, rank, movie_id, score): k movies a user has not rated, best first.
 
-    An ALS matrix factorisation is fitted on the current valid ratings. A user
-    who rated m movies can find at most m of them among the model's top
-    k + m, so users are grouped by the power of two above k + m and each group
-    asks the model for that many candidates; rated movies are removed with an
-    anti-join and the best k remain. Users with fewer than k unrated movies
-    get fewer rows.
+    An ALS matrix factorisation is fitted on the current valid ratings and scores
+    every unrated movie. Users with fewer than k unrated movies get fewer rows.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -446,24 +509,7 @@ def movie_recommendations(ratings: DataFrame, k: int = 10, rank: int = 10, reg:
         seed=seed, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(current)
-    rated = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
-    need = F.pow(F.lit(2), F.ceil(F.log2(F.col("m") + k))).cast("int")
-    rated = rated.withColumn("need", need)
-    sizes = sorted(r.need for r in rated.select("need").distinct().collect())
-    parts = []
-    for size in sizes:
-        users = rated.filter(F.col("need") == size).select(F.col("user_id"))
-        recs = model.recommendForUserSubset(users, size)
-        parts.append(recs.select("user_id", F.explode("recommendations").alias("r")))
-    if not parts:
-        return current.sparkSession.createDataFrame([], "user_id bigint, rank int, movie_id bigint, score double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    cands = cands.select("user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"), F.col("r.rating").cast("double").alias("score"))
-    unrated = cands.join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    best = top_k_per_group(unrated, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], k)
-    return best.select(F.col("user_id").cast("bigint"), "rank", "movie_id", "score")
+    return best_unrated(model.userFactors, model.itemFactors, current, k)
 
 
 def run_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import collections
 import itertools
+import random
 
 import regex
 from pyspark.sql import functions as F
 
+from quarry.operators.rank import top_k_per_group
 from quarry.plans import ratings, text
 
 
@@ -70,6 +72,30 @@ def test_recommendations_skip_rated_movies(spark, sf0001):
     assert len(per_user) == current.select("user_id").distinct().count()
 
 
+def test_ratings_of_a_busy_user_add_no_candidates(spark, monkeypatch):
+    rows = [(u, m, 0.5 + (u * m) % 10 / 2, 1) for u in range(4) for m in range(200) if u == 0 and m < 100 or (u + m) % 3 == 0]
+    ranked = []
+    monkeypatch.setattr(ratings, "top_k_per_group", lambda df, *args: ranked.append(df) or top_k_per_group(df, *args))
+    out = ratings.movie_recommendations(spark.createDataFrame(rows, ratings.RATINGS_SCHEMA), k=3)
+    assert out.count() == 12
+    assert ranked[0].count() == 12
+
+
+def test_best_unrated_movies_over_many_blocks(spark):
+    rnd = random.Random(5)
+    # Small whole numbers make many equal scores; one user has no taste at all.
+    users = {u: [float(rnd.randrange(4)) for _ in range(3)] for u in range(1, 30)} | {0: [0.0] * 3}
+    movies = {m: [float(rnd.randrange(4)) for _ in range(3)] for m in range(50)}
+    rated = {(u, m) for u in users for m in movies if rnd.random() < 0.3 or u == 7 and m > 1 or u == 8}
+    factors = lambda x: spark.createDataFrame(list(x.items()), "id int, features array<float>")
+    found = ratings.best_unrated(factors(users), factors(movies), spark.createDataFrame(list(rated), "user_id long, movie_id long"), 4, 8, 9)
+    want = set()
+    for u, taste in users.items():
+        scores = sorted((-sum(a * b for a, b in zip(taste, movies[m])), m) for m in movies if (u, m) not in rated)
+        want |= {(u, i, m, -s) for i, (s, m) in enumerate(scores[:4], 1)}
+    assert set(map(tuple, found.collect())) == want
+
+
 def test_saved_rating_model_scores_new_pairs(spark, sf001, tmp_dir):
     r = spark.read.parquet(f"{sf001}/ratings.parquet")
     first = {(x.user_id, x.movie_id): x.prediction for x in ratings.rating_predictor(r, model_path=f"{tmp_dir}/m").collect()}
