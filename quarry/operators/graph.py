@@ -30,7 +30,8 @@ def pagerank(
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     e = e.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("w") > 0))
-    e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    # Transitions and nodes both come from the edges, which may be costly to derive.
+    e = cut_lineage(e.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = cut_lineage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
 
@@ -41,15 +42,7 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
 
-    def settle(df):
-        # Cached first, so the checkpoint writes the computed ranks instead of
-        # computing them a second time.
-        df = df.persist()
-        out = cut_lineage(df)
-        df.unpersist()
-        return out
-
-    ranks = settle(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     for i in range(1, max_iter + 1):
         dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -60,7 +53,7 @@ def pagerank(
             "node", "dangling",
             (F.lit(base) + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
         )
-        new = settle(new)
+        new = cut_lineage(new)
         if i % check_every == 0 or i == max_iter:
             diff = new.alias("a").join(ranks.alias("b"), "node").agg(
                 F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))

@@ -78,6 +78,19 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(ranks[n] - r[n]) < 1e-9
 
 
+def test_pagerank_derives_its_edges_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            derived.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("c", "d", 1.0)], "src string, dst string, weight double")
+    pagerank(edges.mapInArrow(counted, edges.schema), tol=1e-3).collect()
+    assert derived.value == 4
+
+
 def test_row_operators(spark):
     from quarry.operators.rows import drop_header_lines, drop_missing, explode_tokens, extract_matches, validate_rows
 
