@@ -451,7 +451,8 @@ def _best_in_block(block: pa.Table, k: int) -> pa.Table:
         order = np.argsort(rated_user)
         rated_user, rated_movie = rated_user[order], rated_movie[order]
         for first in range(0, len(user_ids), 256):
-            scores = tastes[first : first + 256] @ traits.T
+            # Added up in this order, scores equal the model's own predictions to the last digit.
+            scores = sum(np.outer(x, y) for x, y in zip(tastes[first : first + 256].T, traits.T))
             own = slice(*np.searchsorted(rated_user, [first, first + 256]))
             scores[rated_user[own] - first, rated_movie[own]] = -np.inf
             kth = np.partition(scores, -k, axis=1)[:, -k, None] if len(movie_ids) > k else -np.inf
